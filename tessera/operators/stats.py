@@ -47,7 +47,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         both = x.isNotNull() & y.isNotNull()
         aggs += [
             F.count_if(both).alias(f"n{i}_{j}"),
-            F.corr(x, y).alias(f"r{i}_{j}"),
+            F.covar_pop(x, y).alias(f"c{i}_{j}"),
             F.var_pop(F.when(both, x)).alias(f"vx{i}_{j}"),
             F.var_pop(F.when(both, y)).alias(f"vy{i}_{j}"),
         ]
@@ -57,7 +57,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for b in range(len(cols)):
             i, j = min(a, b), max(a, b)
             ok = (F.col(f"n{i}_{j}") >= 2) & (F.col(f"vx{i}_{j}") > 0) & (F.col(f"vy{i}_{j}") > 0)
-            r = F.when(ok, F.lit(1.0) if i == j else F.col(f"r{i}_{j}"))
+            pearson = F.col(f"c{i}_{j}") / F.sqrt(F.col(f"vx{i}_{j}") * F.col(f"vy{i}_{j}"))
+            r = F.when(ok, F.lit(1.0) if i == j else pearson)
             complete_free = (F.col(f"null{i}") == 0) & (F.col(f"null{j}") == 0)
             structs.append(F.struct(F.lit("complete").alias("mode"), F.lit(cols[a]).alias("x"),
                                     F.lit(cols[b]).alias("y"), r.alias("r")))
