@@ -112,3 +112,20 @@ def exact_median(df: DataFrame, col: str) -> Column:
     lo = kth_smallest(vals, col, F.floor((n + 1) / 2).cast("long"))
     hi = kth_smallest(vals, col, F.floor(n / 2).cast("long") + 1)
     return (lo + hi) / 2.0
+
+
+def ordered_index(df: DataFrame, col: str, out: str = "index") -> DataFrame:
+    """Adds a dense 0-based ``out`` in ascending order of ``col`` (values assumed distinct).
+
+    Rows are range-partitioned and sorted within partitions; each row's
+    position inside its partition plus the row counts of earlier partitions
+    (a small aggregate) gives its global rank, so no single task sorts all rows.
+    """
+    ranged = df.repartitionByRange(col).sortWithinPartitions(col) \
+        .withColumn("_mid", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_pos", F.col("_mid").bitwiseAND((1 << 33) - 1))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = counts.withColumn("_before", F.sum("_n").over(running) - F.col("_n")).select("_part", "_before")
+    return ranged.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_before") + F.col("_pos")) \
+        .drop("_mid", "_part", "_pos", "_before")
