@@ -129,3 +129,21 @@ def ordered_index(df: DataFrame, col: str, out: str = "index") -> DataFrame:
     offsets = counts.withColumn("_before", F.sum("_n").over(running) - F.col("_n")).select("_part", "_before")
     return ranged.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_before") + F.col("_pos")) \
         .drop("_mid", "_part", "_pos", "_before")
+
+
+def bootstrap_weights(df: DataFrame, key: Sequence[str], members: int, seed: int, out: str = "weights") -> DataFrame:
+    """Adds ``out``: for each of ``members`` bootstrap draws (n rows with replacement), this row's count.
+
+    All draws are hashed onto dense row indices in one job and counted per
+    (member, row) before being joined back, so no draw table is ever sorted.
+    """
+    spark: SparkSession = df.sparkSession
+    indexed = dense_index(df, key, seed=seed)
+    n = indexed.count()
+    draws = spark.range(n * members).select(
+        (F.col("id") / n).cast("long").alias("_member"),
+        F.floor(_uniform(seed + 7, F.col("id")) * n).cast("long").alias("row_index"))
+    counts = draws.groupBy("row_index").agg(F.array(*[F.count_if(F.col("_member") == m).cast("double")
+                                                      for m in range(members)]).alias(out))
+    zeros = F.array(*[F.lit(0.0) for _ in range(members)])
+    return indexed.join(counts, "row_index", "left").withColumn(out, F.coalesce(F.col(out), zeros)).drop("row_index")
