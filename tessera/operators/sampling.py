@@ -147,3 +147,24 @@ def bootstrap_weights(df: DataFrame, key: Sequence[str], members: int, seed: int
                                                       for m in range(members)]).alias(out))
     zeros = F.array(*[F.lit(0.0) for _ in range(members)])
     return indexed.join(counts, "row_index", "left").withColumn(out, F.coalesce(F.col(out), zeros)).drop("row_index")
+
+
+def running_totals(df: DataFrame, order_col: str, cols: Sequence[str], descending: bool = False) -> DataFrame:
+    """Adds ``<col>_cum`` running sums in ``order_col`` order (values of ``order_col`` assumed distinct).
+
+    Rows are range-partitioned by the order column; running sums are taken
+    within each partition and shifted by the totals of earlier partitions (a
+    small aggregate), so no single task holds all rows.
+    """
+    key = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    ranged = df.repartitionByRange(key).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(within).alias(f"_{c}_local") for c in cols])
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_{c}_tot") for c in cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_{c}_tot").over(before), F.lit(0)).alias(f"_{c}_off")
+                                       for c in cols])
+    out = local.join(F.broadcast(offsets), "_part")
+    for c in cols:
+        out = out.withColumn(f"{c}_cum", F.col(f"_{c}_local") + F.col(f"_{c}_off"))
+    return out.drop("_part", *[f"_{c}_local" for c in cols], *[f"_{c}_off" for c in cols])
