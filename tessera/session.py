@@ -54,15 +54,20 @@ def work_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    app_id = spark.sparkContext.applicationId
+    if app_id in _LOCAL_FALLBACK:
+        return _LOCAL_FALLBACK[app_id]
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        # Set programmatically: setCheckpointDir adds a per-application sub-folder.
+        return current.rstrip("/").rsplit("/", 1)[0]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    app_id = spark.sparkContext.applicationId
-    if app_id not in _LOCAL_FALLBACK:
-        path = tempfile.mkdtemp(prefix="tessera-work-")
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
-        _LOCAL_FALLBACK[app_id] = path
-    return _LOCAL_FALLBACK[app_id]
+    path = tempfile.mkdtemp(prefix="tessera-work-")
+    spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
+    _LOCAL_FALLBACK[app_id] = path
+    return path
 
 
 def state_path(spark: SparkSession, kind: str, *parts: str) -> str:
