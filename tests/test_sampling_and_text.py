@@ -49,7 +49,7 @@ def test_token_cleaning(spark):
     assert out == ["ab", "Cd"]
 
 
-def test_murmur3_matches_reference_values():
+def test_murmur3_matches_known_values():
     assert murmur3_32(b"hello", 0) & 0xFFFFFFFF == 0x248BFA47
     assert murmur3_32(b"", 0) == 0
     assert 0 <= term_bucket("abc") < (1 << 20)
