@@ -97,28 +97,39 @@ def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- vector models -------------------------------------------------------------------
 
 def _weighted_vectors(spark: SparkSession, data_dir: str):
-    """TF-IDF vectors of every post row (Spark ML count vectors weighted by IDF with minDocFreq 10)."""
+    """TF-IDF vectors of every post row (Spark ML count vectors weighted by IDF with minDocFreq 10).
+
+    Also returns the vocabulary (term_index, term) and the sparse weights
+    (document keys, term_index, weight) of non-zero entries, built from token
+    counts joined to the fitted IDF values, so later steps never expand a
+    vector to the vocabulary's length.
+    """
     corpus = _corpus(spark, data_dir)
     cv = CountVectorizer(inputCol="tokens", outputCol="_counts", minDF=1.0, vocabSize=1 << 22).fit(corpus)
     counted = cv.transform(corpus)
     idf = IDF(inputCol="_counts", outputCol="features", minDocFreq=MIN_DOC_FREQ).fit(counted)
     vectors = cut_lineage(idf.transform(counted).select(*DOC_KEYS, "features"))
     vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
-    return vectors, vocab
+    idf_values = spark.createDataFrame([(i, float(v)) for i, v in enumerate(idf.idf.toArray())],
+                                       "term_index int, idf double")
+    sparse = _tf(corpus).join(vocab, "term").join(idf_values, "term_index") \
+        .select(*DOC_KEYS, "term_index", (F.col("tf") * F.col("idf")).alias("weight")) \
+        .filter(F.col("weight") != 0)
+    return vectors, vocab, sparse
 
 
 def _fit_topics(spark: SparkSession, data_dir: str):
-    vectors, vocab = _weighted_vectors(spark, data_dir)
+    vectors, vocab, sparse = _weighted_vectors(spark, data_dir)
     lda = LDA(k=TOPICS, maxIter=TOPIC_ITERS, optimizer="em", seed=SEED, featuresCol="features",
               topicDistributionCol="topics", checkpointInterval=10)
     model = lda.fit(vectors)
     model.write().overwrite().save(state_path(spark, "models/post_topics", os.path.abspath(data_dir)))
-    return model, vectors, vocab
+    return model, vectors, vocab, sparse
 
 
 def post_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty topics' hundred most probable terms; written as text with header term, weight, topic."""
-    model, _, vocab = _fit_topics(spark, data_dir)
+    model, _, vocab, _ = _fit_topics(spark, data_dir)
     topics = model.describeTopics(TOPIC_TERMS)
     terms = topics.select((F.col("topic") + 1).cast("int").alias("topic"),
                           F.inline(F.arrays_zip(F.col("termIndices").alias("term_index"),
@@ -131,7 +142,7 @@ def post_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training log likelihood of the topic model divided by the number of post rows."""
-    model, vectors, _ = _fit_topics(spark, data_dir)
+    model, vectors, _, _ = _fit_topics(spark, data_dir)
     docs = vectors.agg(F.count(F.lit(1)).alias("docs"))
     ll = float(model.trainingLogLikelihood())
     return docs.select(F.col("docs").cast("long"), (F.lit(ll) / F.col("docs")).alias("avg_log_likelihood"))
@@ -139,8 +150,9 @@ def topic_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_topics(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Each post row's five strongest topics (1-based) and weights, for rows with a positive weight."""
-    model, vectors, _ = _fit_topics(spark, data_dir)
-    weighted = vectors.filter(F.exists(vector_to_array("features"), lambda x: x > 0))
+    model, vectors, _, sparse = _fit_topics(spark, data_dir)
+    positive = sparse.filter(F.col("weight") > 0).select(*DOC_KEYS).distinct()
+    weighted = vectors.join(positive, list(DOC_KEYS), "left_semi")
     mix = model.transform(weighted).select("post_id", vector_to_array("topics").alias("_m"))
     pairs = F.transform(F.sequence(F.lit(0), F.size("_m") - 1),
                         lambda i: F.struct((-F.get("_m", i)).alias("neg"), (i + 1).alias("topic")))
@@ -153,20 +165,20 @@ def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five k-means clusters of TF-IDF vectors: each post row's cluster and squared distance to its centre.
 
     The distance is ||x||^2 - 2 x.c + ||c||^2, with x.c summed over the row's
-    non-zero terms joined to the centre coordinates (k x vocabulary rows).
+    non-zero weights joined to the centre coordinates (at most k x vocabulary rows).
     """
-    vectors, vocab = _weighted_vectors(spark, data_dir)
+    vectors, _, sparse = _weighted_vectors(spark, data_dir)
     km = KMeans(k=CLUSTERS, maxIter=CLUSTER_ITERS, seed=SEED, featuresCol="features", predictionCol="cluster",
                 initMode="k-means||", distanceMeasure="euclidean").fit(vectors)
-    assigned = km.transform(vectors).select(*DOC_KEYS, F.col("cluster").cast("int"), "features")
+    assigned = km.transform(vectors).select(*DOC_KEYS, F.col("cluster").cast("int"))
     centres = km.clusterCenters()
     rows = [(ci, j, float(v)) for ci, c in enumerate(centres) for j, v in enumerate(c) if v != 0.0]
     centre_df = spark.createDataFrame(rows, "cluster int, term_index int, c double")
     norms = spark.createDataFrame([(ci, float((c * c).sum())) for ci, c in enumerate(centres)], "cluster int, cc double")
-    arr = assigned.select(*DOC_KEYS, "cluster", vector_to_array("features").alias("_x"))
-    nz = arr.select(*DOC_KEYS, "cluster", F.posexplode("_x").alias("term_index", "x")).filter(F.col("x") != 0)
+    nz = sparse.join(assigned, list(DOC_KEYS))
     dots = nz.join(centre_df, ["cluster", "term_index"], "left").groupBy(*DOC_KEYS, "cluster").agg(
-        F.sum(F.col("x") * F.col("x")).alias("xx"), F.sum(F.col("x") * F.coalesce("c", F.lit(0.0))).alias("xc"))
-    base = arr.select(*DOC_KEYS, "cluster").join(dots, list(DOC_KEYS) + ["cluster"], "left").join(F.broadcast(norms), "cluster")
+        F.sum(F.col("weight") * F.col("weight")).alias("xx"),
+        F.sum(F.col("weight") * F.coalesce("c", F.lit(0.0))).alias("xc"))
+    base = assigned.join(dots, list(DOC_KEYS) + ["cluster"], "left").join(F.broadcast(norms), "cluster")
     cost = F.greatest(F.coalesce("xx", F.lit(0.0)) - 2 * F.coalesce("xc", F.lit(0.0)) + F.col("cc"), F.lit(0.0))
     return base.select("post_id", "cluster", cost.alias("cost"))
