@@ -70,13 +70,17 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def state_path(spark: SparkSession, kind: str, *parts: str) -> str:
-    """A stable sub-folder of the work folder, keyed by a digest of ``parts``.
-
-    Models and reports for the same inputs and settings land in the same place,
-    so a later job (scoring, streaming) finds what an earlier one saved.
+def state_path(spark: SparkSession, kind: str, *parts: str, per_run: bool = True) -> str:
+    """A sub-folder of the work folder, keyed by a digest of ``parts``.
+
+    With ``per_run`` (the default) the digest also covers the application id,
+    so a job only ever replaces output made earlier in the same application
+    (a model trained by one job is found by a later job of the same run).
+    Streams pass ``per_run=False`` so a restarted application resumes from the
+    same checkpoint.
     """
-    digest = hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
+    keys = list(parts) + ([spark.sparkContext.applicationId] if per_run else [])
+    digest = hashlib.sha1("\x1f".join(keys).encode("utf-8")).hexdigest()[:16]
     return f"{work_dir(spark)}/{kind}/{digest}"
 
 

@@ -64,7 +64,7 @@ def start_anomaly_stream(spark: SparkSession, source_dir: str, pattern: str, wor
 def streaming_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the sample table until all input is processed; return the current report."""
     model = ensure_wind_model(spark, data_dir)
-    work = state_path(spark, "streams/turbine_anomalies", os.path.abspath(data_dir))
+    work = state_path(spark, "streams/turbine_anomalies", os.path.abspath(data_dir), per_run=False)
     query = start_anomaly_stream(spark, data_dir, "turbine_samples*.parquet", work, model)
     query.awaitTermination()
     if query.exception() is not None:
