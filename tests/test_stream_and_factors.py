@@ -26,3 +26,17 @@ def test_implicit_factors_are_finite_and_one_per_user(spark, small):
     users = {r["user_id"] for r in factors}
     assert len(users) == len(factors)
     assert all(len(r["factors"]) == 10 and all(math.isfinite(v) for v in r["factors"]) for r in factors)
+
+
+def test_topic_terms_are_weighted_vocabulary_terms(spark, small):
+    from pyspark.sql import functions as F
+
+    from tessera.plans import posts
+    topics = posts.post_topic_terms(spark, small)
+    vocab = posts.vocabulary(spark, small)
+    joined = topics.join(vocab, "term", "left")
+    assert joined.filter(F.col("doc_freq").isNull() | (F.col("doc_freq") < 10)).count() == 0
+    assert topics.groupBy("topic", "term").count().filter("count > 1").count() == 0
+    assert topics.filter((F.col("weight") <= 0) | (F.col("weight") > 1)).count() == 0
+    per_topic = topics.groupBy("topic").agg(F.sum("weight").alias("w")).collect()
+    assert all(r["w"] <= 1 + 1e-9 for r in per_topic)
