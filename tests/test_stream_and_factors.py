@@ -40,3 +40,18 @@ def test_topic_terms_are_weighted_vocabulary_terms(spark, small):
     assert topics.filter((F.col("weight") <= 0) | (F.col("weight") > 1)).count() == 0
     per_topic = topics.groupBy("topic").agg(F.sum("weight").alias("w")).collect()
     assert all(r["w"] <= 1 + 1e-9 for r in per_topic)
+
+
+def test_cluster_cost_beats_one_cluster_at_the_mean(spark, small):
+    from pyspark.sql import functions as F
+
+    from tessera.plans import posts
+    clusters = posts.document_clusters(spark, small)
+    total = clusters.agg(F.sum("cost")).first()[0]
+    assert clusters.filter(F.col("cost") < 0).count() == 0
+    weights = posts.tf_idf(spark, small)
+    n_docs = clusters.count()
+    sum_sq = weights.agg(F.sum(F.col("weight") * F.col("weight"))).first()[0]
+    mean_sq = weights.groupBy("term").agg((F.sum("weight") / n_docs).alias("m")) \
+        .agg(F.sum(F.col("m") * F.col("m"))).first()[0]
+    assert total <= sum_sq - n_docs * mean_sq + 1e-6 * max(sum_sq, 1.0)
