@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.language import identify_languages, learn_languages
 from tessera.llm.mixture import mix_documents
+from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.nearest import top_products
 from tessera.llm.outliers import BASE, judge_documents
 from tessera.llm.packing import pack_documents
@@ -97,3 +98,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all documents by base limits and by their distance from others of their language and source."""
     found = judge_documents(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", *(n for n in BASE if n != "n_words"), "base_failed", "kept", "distance")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of four-word runs overlap by 80 % or more."""
+    return near_duplicates(table(spark, data_dir, "documents"))
