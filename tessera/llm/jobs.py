@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.byte_model import score_texts
 from tessera.llm.language import identify_languages, learn_languages
 from tessera.llm.mixture import mix_documents
 from tessera.llm.near_duplicates import near_duplicates
@@ -103,3 +104,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose sets of four-word runs overlap by 80 % or more."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by a byte-context model; the texts of fold 2 of 7 are held out from training."""
+    scores = score_texts(table(spark, data_dir, "documents"), fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
