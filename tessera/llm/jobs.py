@@ -18,25 +18,14 @@ from tessera.llm.quality import learn_quality, score_quality
 from tessera.llm.shards import interleave_shards
 from tessera.llm.store import fresh_path, store
 from tessera.llm.token_files import block_starts, read_token_files, write_token_files
+from tessera.llm.words import text_crc32, word_count
 from tessera.session import table
 
-WORD = r"[^\\x20\\x09-\\x0D]+"
-
-
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def text_crc32() -> Column:
-    """CRC-32 of the text's UTF-8 bytes; a null text counts as empty."""
-    return F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-
-
-def word_count() -> Column:
-    return F.coalesce(F.expr(f"regexp_count(text, '{WORD}')"), F.lit(0)).cast("long")
-
-
 def fold(folds: int) -> Column:
     """The fold of a document: a checksum of its id as text."""
     return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(folds))

@@ -13,7 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+WORD = r"[^\\x20\\x09-\\x0D]+"
 SLICE_BYTES = 1 << 21
 ROW_COST = 1024
 
@@ -102,3 +105,13 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
             yield batch.slice(a, b - a), [x or b"" for x in text.slice(a, b - a).to_pylist()]
+
+
+def word_count() -> Column:
+    """Words of the text column; a null text has none."""
+    return F.coalesce(F.expr(f"regexp_count(text, '{WORD}')"), F.lit(0)).cast("long")
+
+
+def text_crc32() -> Column:
+    """CRC-32 of the text's UTF-8 bytes; a null text counts as empty."""
+    return F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
