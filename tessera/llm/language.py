@@ -100,13 +100,14 @@ def fit_languages(found: np.ndarray, languages: np.ndarray) -> LanguageModel:
 def learn_languages(docs: DataFrame, learn: Column) -> LanguageModel:
     """Fit on at most ``PER_LANGUAGE`` texts a language, drawn by a hash of doc_id, where ``learn`` holds.
 
-    ``docs`` has doc_id, text and lang; rows without lang or text teach nothing.
+    ``docs`` has doc_id, text and lang; rows without lang or text teach nothing.  Both tables that are
+    broadcast are small by design: a count for each language, and ``MOST_SAMPLES`` ids.
     """
     usable = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = usable.groupBy("lang").count()
     share = F.least(F.lit(1.0), F.lit(2.0 * PER_LANGUAGE) / F.col("count"))
     drawn = (usable.select("doc_id", "lang", F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 30)).alias("_draw"))
-             .join(counts, "lang").where(F.col("_draw") < share * (1 << 30)))
+             .join(F.broadcast(counts), "lang").where(F.col("_draw") < share * (1 << 30)))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("_draw", "doc_id"))
     chosen = drawn.withColumn("_n", first).where(F.col("_n") <= PER_LANGUAGE).orderBy("_n", "lang").limit(MOST_SAMPLES)
 
@@ -117,7 +118,7 @@ def learn_languages(docs: DataFrame, learn: Column) -> LanguageModel:
                 yield pa.record_batch([rows.column("doc_id"), rows.column("lang"), pa.array([b.tobytes() for b in bits])],
                                       ["doc_id", "lang", "bits"])
 
-    rows = (usable.select("doc_id", "text", "lang").join(chosen.select("doc_id").distinct(), "doc_id")
+    rows = (usable.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
             .mapInArrow(run, "doc_id long, lang string, bits binary").toPandas().sort_values(["doc_id", "lang"]))
     bits = np.frombuffer(b"".join(rows["bits"]), np.uint8).reshape(-1, BINS // 8)
     return fit_languages(np.unpackbits(bits, axis=1).astype(bool), rows["lang"].to_numpy(str))

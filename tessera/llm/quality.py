@@ -113,7 +113,7 @@ def learn_quality(docs: DataFrame, positives: DataFrame, learn: Column, sample:
     """Fit on at most about ``sample`` trusted texts and as many others, drawn by a hash of doc_id.
 
     ``docs`` has doc_id and text, ``positives`` the doc_ids of trusted texts; only rows where ``learn``
-    holds are used.
+    holds are used.  The ids drawn are broadcast, about 2 * ``sample`` of them.
     """
     keys = docs.where(learn).select("doc_id").join(positives.select("doc_id").distinct().withColumn("_good", F.lit(True)),
                                                    "doc_id", "left").withColumn("_good", F.col("_good").isNotNull())
@@ -129,7 +129,7 @@ def learn_quality(docs: DataFrame, positives: DataFrame, learn: Column, sample:
             for rows, texts in text_slices(batch):
                 yield pa.record_batch([rows.column("_good"), pa.array(list(text_features(texts)))], ["good", "x"])
 
-    found = (docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "_good")
+    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "_good")
              .mapInArrow(run, "good boolean, x array<double>").toPandas())
     x = np.stack(found["x"]) if len(found) else text_features([b""])[:0]
     good = found["good"].to_numpy(bool)

@@ -1,73 +1,93 @@
-"""Token ids of whole texts, encoding each distinct word once per task.
+"""Token ids of whole texts, encoding each distinct word once.
 
-Tokenizers of the byte-pair kind never merge across the start of a word, so the ids
-of a text are those of its pieces in a row.  A piece is a word with the blank before it,
-or a run of white space; the pieces follow the split rule of byte-level tokenizers.
+Byte-pair tokenizers never merge across the start of a word, so the ids of a text are those of its
+pieces in a row.  A piece is a word with the blank before it, or a run of white space; the pieces
+follow the split rule of byte-level tokenizers.
 """
 
 from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
-CACHED_PIECES = 450_000
-MARK = "0"
+SEPARATORS = re.compile("[\x1c-\x1f]")
+MARKS = ".,!?;:*$%&#|"
+CACHED_PIECES = 500_000
+PROBES = ("token", " token", "Straße", " élève", "ÀB", "中文", " ъ")
+
+#: Byte-level vocabularies write a byte as itself if it is printable, else as the next character from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
-class PieceEncoder:
-    """Maps pieces of text to their token ids as little-endian unsigned 32-bit integers.
+class PieceEncoder(dict):
+    """Maps pieces of text to their token ids, 4 bytes each, and keeps those seen last.
 
-    The pieces seen last stay in two generations of at most about ``CACHED_PIECES`` each.
+    Letters before punctuation are looked up apart from it.  Words of letters only go straight to the
+    tokenizer's model if that gives the ids of the full encoding for all ``PROBES``.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {}
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.older: dict[str, bytes] = {}
-        between = self.tokenizer.encode(f"\n{MARK}\n", add_special_tokens=False).ids
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
-        self.before, self.after = between.index(self.mark), len(between) - between.index(self.mark) - 1
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode pieces not seen lately, many at a time with a marked line between two of them."""
-        if len(self.ids) > CACHED_PIECES:
-            self.older, self.ids = self.ids, {}
-        new = pieces.difference(self.ids)
-        known = new.intersection(self.older)
-        self.ids.update((p, self.older[p]) for p in known)
-        new -= known
-        plain = [p for p in new if MARK not in p and not p.isspace()]
-        for a in range(0, len(plain), 500):
-            part = plain[a:a + 500]
-            text = f"\n{MARK}\n".join(part)
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            marks = np.flatnonzero(ids == self.mark)
-            if len(marks) != len(part) - 1:
-                new.update(part)
-                continue
-            data = ids.tobytes()
-            firsts = [0, *(4 * (marks + 1 + self.after)).tolist()]
-            lasts = [*(4 * (marks - self.before)).tolist(), len(data)]
-            self.ids.update(zip(part, map(data.__getitem__, map(slice, firsts, lasts)), strict=True))
-            new.difference_update(part)
-        rest = list(new)
-        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.ids[piece] = np.array(found.ids, "<u4").tobytes()
+        whole = self._whole
+        self.drops_white = not whole(" \n\t") and all(whole(f" {p}\n") == whole(p) for p in PROBES)
+        self.folds_case = whole("Ab CD") == whole("ab cd")
+        self.direct = all(self._word(p) == whole(p) for p in PROBES)
+
+    def _whole(self, piece: str) -> bytes:
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def _is_word(self, piece: str) -> bool:
+        """Whether only letters are left of it, also once it is normalised."""
+        if self.normalizer is not None and not piece.isascii():
+            piece = piece + self.normalizer.normalize_str(piece).strip()
+        return piece.removeprefix(" ").isalpha()
+
+    def _word(self, piece: str) -> bytes:
+        if self.normalizer is not None and not (self.folds_case and piece.isascii() and piece.islower()):
+            piece = self.normalizer.normalize_str(piece)
+        if self.drops_white:
+            piece = piece.strip()
+        letters = piece.encode().decode("latin-1").translate(_LETTERS)
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            core = piece.rstrip(MARKS)
+            if not self._is_word(core):
+                found = self._whole(piece)
+            elif len(core) < len(piece):
+                found = self[core] + self[piece[len(core):]]
+            else:
+                found = self._word(piece) if self.direct else self._whole(piece)
+        self[piece] = found
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, 4 bytes each."""
-        split = [PIECES.findall(t) for t in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in split]
+        """The ids of each text."""
+        if len(self) > CACHED_PIECES:
+            self.older = dict(self)
+            self.clear()
+        out = []
+        for text in texts:
+            if self.folds_case and text.isascii():
+                text = text.lower()
+            # str.split takes four control characters for white space that tokenizers keep.
+            split = text.split() if self.drops_white and not SEPARATORS.search(text) else PIECES.findall(text)
+            out.append(b"".join(map(self.__getitem__, split)))
+        return out
 
 
 def piece_encoder(path: str) -> PieceEncoder:
