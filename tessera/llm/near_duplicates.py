@@ -5,9 +5,9 @@ follows is on classes.  One hash of each shingle both picks its bin and ranks it
 smallest of each bin makes the signature; an empty bin borrows from another one, walking the bins in
 an order of its own.  Bands of five bins give the buckets.
 
-In each bucket the classes are compared with one centre only, which bounds the pairs by the rows.  What
-shares a bucket but is not joined by confirmed links afterwards is then compared directly, so no link
-depends on the choice of centre.
+In each bucket the classes are compared with one centre only, which bounds the pairs by the rows; each
+bucket draws its own, so a large group is held together by many centres.  After ``STARS`` turns, what
+shares a bucket but is not joined by confirmed links is compared directly: no link depends on a draw.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tessera.llm.words import Words, mix, split_words, text_slices
 
 BANDS, ROWS = 30, 5
 BINS = BANDS * ROWS
+STARS = 3
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 _random = np.random.default_rng(97)
@@ -138,32 +139,32 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
     members = store(some.join(classes.withColumnRenamed("node", "_n"), (F.col("node") == F.col("_n")) & some.doc_id.eqNullSafe(classes.doc_id))
                     .select("node", "n", classes.doc_id, F.explode("bands").alias("key")).distinct(), "buckets")
 
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("_of")).where("_of > 1")
+    buckets = store(members.join(shared, "key").select("key", "node", "n", "doc_id"), "buckets")
+    wanted = buckets.select("node", "doc_id").distinct()
+    sets = store(_sets(docs.select("doc_id", "text").join(wanted, "doc_id"), size).dropDuplicates(["node"]), "shingle-sets")
+    buckets, groups, links = buckets.withColumn("group", F.col("node")), None, None
+
     # Sizes alone rule out pairs whose smaller set is below the threshold of the larger one.
     fits = 100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")
-    centres = members.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("_last")).where("centre != _last")
-    shared = store(members.join(centres.select("key", "centre"), "key").select("key", "node", "n", "doc_id", "centre"), "buckets")
-    wanted = shared.select("node", "doc_id").distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    sets = store(_sets(texts, size).dropDuplicates(["node"]), "shingle-sets")
-
-    sizes = shared.select(F.col("node").alias("centre"), F.col("n").alias("_n")).distinct()
-    stars = (shared.where("node != centre").select("centre", "node", "n").distinct().join(sizes, "centre").where(fits)
-             .select(F.col("centre").alias("a"), F.col("node").alias("b")))
-    links = store(_confirmed(stars, sets, percent), "links")
-    groups = store(connected_components(links), "components")
-
-    # Buckets that still hold several groups: compare their classes across groups.
-    labelled = (shared.select("key", "node", "n").join(groups, "node", "left")
-                .select("key", "node", "n", F.coalesce("component", "node").alias("group")))
-    mixed = labelled.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high").select("key")
-    left = store(labelled.join(mixed, "key"), "buckets")
-    right = left.select("key", F.col("node").alias("_node"), F.col("n").alias("_n"), F.col("group").alias("_group"))
-    across = (left.join(right, "key").where((F.col("node") < F.col("_node")) & (F.col("group") != F.col("_group")) & fits)
-              .select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct()
-              .join(stars.select("a", "b"), ["a", "b"], "left_anti"))
-    more = store(_confirmed(across, sets, percent), "links")
-    if not more.isEmpty():
-        groups = store(connected_components(links.union(more)), "components")
+    for turn in range(STARS + 1):
+        if groups is not None:
+            buckets = (buckets.drop("group").join(groups, "node", "left")
+                       .select("key", "node", "n", F.coalesce("component", "node").alias("group")))
+        mixed = buckets.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
+        buckets = store(buckets.join(mixed.select("key"), "key").select("key", "node", "n", "group"), "buckets")
+        ends = buckets.select("key", F.col("node").alias("_node"), F.col("n").alias("_n"), F.col("group").alias("_group"))
+        if turn < STARS:
+            drawn = F.xxhash64(F.lit(turn), "key", "_node")
+            ends = ends.groupBy("key").agg(F.min(F.struct(drawn, "_node", "_n", "_group")).alias("_c")).select("key", "_c.*")
+        pairs = (buckets.join(ends, "key").where((F.col("group") != F.col("_group")) & fits)
+                 .select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct())
+        found = store(_confirmed(pairs, sets, percent), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = store(connected_components(links), "components")
+    if groups is None:
+        groups = sketch.select("node", F.col("node").alias("component")).limit(0)
 
     grouped = (sketch.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
