@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 PREFIX_BITS = 16
 
 
@@ -120,9 +122,10 @@ def ordered_index(df: DataFrame, col: str, out: str = "index") -> DataFrame:
     Rows are range-partitioned and sorted within partitions; each row's
     position inside its partition plus the row counts of earlier partitions
     (a small aggregate) gives its global rank, so no single task sorts all rows.
+    The ranged rows are stored once: positions and counts must come from one cut.
     """
-    ranged = df.repartitionByRange(col).sortWithinPartitions(col) \
-        .withColumn("_mid", F.monotonically_increasing_id())
+    ranged = cut_lineage(df.repartitionByRange(col).sortWithinPartitions(col)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_pos", F.col("_mid").bitwiseAND((1 << 33) - 1))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
@@ -157,7 +160,7 @@ def running_totals(df: DataFrame, order_col: str, cols: Sequence[str], descendin
     small aggregate), so no single task holds all rows.
     """
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = df.repartitionByRange(key).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(key).withColumn("_part", F.spark_partition_id()))
     within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"_{c}_local") for c in cols])
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_{c}_tot") for c in cols])

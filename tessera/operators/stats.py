@@ -116,7 +116,9 @@ def equal_width_bins(df: DataFrame, col: str, n: int = 20, out: str = "bin") ->
     lo = rng.select("lo").scalar()
     hi = rng.select("hi").scalar()
     w = (hi - lo) / F.lit(float(n))
-    raw = F.ceil((F.col(col) - lo) / w)
+    near = F.ceil((F.col(col) - lo) / w)
+    # Division may round across an edge, so the edges themselves decide.
+    raw = F.when(F.col(col) <= lo + (near - 1) * w, near - 1).when(F.col(col) > lo + near * w, near + 1).otherwise(near)
     binned = F.when(F.col(col).isNull(), F.lit(None)) \
         .when(hi == lo, F.lit(1)) \
         .otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(n)))

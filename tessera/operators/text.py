@@ -21,8 +21,6 @@ from tessera.functions.text import make_segmenter, term_bucket_udf
 STOP_TAGS = ("w", "ns", "r", "u", "e", "nr", "p", "o", "s", "t", "tg", "en", "m", "d", "z", "a", "c", "uj", "ul")
 # Tokens dropped whatever their tag.
 STOP_TOKENS = ("r", "n", "m", "a")
-MAX_LEXICON = 5_000_000
-MAX_STOPWORDS = 1_000_000
 
 
 def doc_key(df: DataFrame) -> DataFrame:
@@ -31,17 +29,11 @@ def doc_key(df: DataFrame) -> DataFrame:
 
 
 def load_lexicon(lexicon: DataFrame) -> dict[str, str]:
-    """The segmentation dictionary as a word -> tag map, after checking its size."""
-    n = lexicon.count()
-    if n > MAX_LEXICON:
-        raise ValueError(f"lexicon of {n} words exceeds {MAX_LEXICON}; segmentation keeps it in each task")
+    """The segmentation dictionary as a word -> tag map; segmentation keeps it in each task."""
     return {r["word"]: r["tag"] for r in lexicon.select("word", "tag").collect() if r["word"]}
 
 
 def load_stopwords(stopwords: DataFrame) -> list[str]:
-    n = stopwords.count()
-    if n > MAX_STOPWORDS:
-        raise ValueError(f"stop-word list of {n} entries exceeds {MAX_STOPWORDS}")
     return sorted({r["word"] for r in stopwords.select("word").collect() if r["word"] is not None})
 
 

@@ -170,11 +170,10 @@ def deal_stage_bootstrap_network(spark: SparkSession, data_dir: str, n: int = BO
     frame = cut_lineage(_split(stage_frame(spark, data_dir)))
     train = frame.filter("train")
     counts = sampling.bootstrap_counts(train, ["opp_id"], n, SEED + 1)
-    copies = counts.select("*", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_c"))
-    # Spread the drawn copies evenly: one deal's copies must not pile into one task.
-    boot = cut_lineage(copies.drop("_c", "copies").repartition(spark.sparkContext.defaultParallelism))
-    score = _mlp(boot, 30, 4000, tol=1e-4)
-    scored = score(frame.filter("test"))
+    # A deal drawn k times counts k times in the loss, which is the same as k copies of its row.
+    drawn = cut_lineage(counts.withColumn("copies", F.col("copies").cast("double")))
+    model = fit_classifier(drawn, STAGE_FEATURES, "status", hidden=30, max_iter=4000, weight="copies")
+    scored = predict_classifier(model, frame.filter("test")).withColumnRenamed("prediction", "predicted")
     return scored.agg(F.lit(n).cast("long").alias("bootstrap_rows"), F.count(F.lit(1)).cast("long").alias("test_rows"),
                       F.avg((F.col("status") == F.col("predicted")).cast("double")).alias("accuracy"))
 
@@ -245,7 +244,7 @@ def deal_stage_components(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     return spark.createDataFrame(rows, "feature string, rc1 double, rc2 double, rc3 double, h2 double")
 
 
-def deal_latent_classes(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 300,
+def deal_latent_classes(spark: SparkSession, data_dir: str, k: int = 3, max_iter: int = 3000,
                         tol: float = 1e-7) -> DataFrame:
     """Three latent classes of deals from their categorical attributes, by expectation-maximisation.
 

@@ -105,7 +105,8 @@ def _weighted_vectors(spark: SparkSession, data_dir: str):
     vector to the vocabulary's length.
     """
     corpus = _corpus(spark, data_dir)
-    cv = CountVectorizer(inputCol="tokens", outputCol="_counts", minDF=1.0, vocabSize=1 << 22).fit(corpus)
+    terms = corpus.select(F.explode("tokens")).distinct().count()
+    cv = CountVectorizer(inputCol="tokens", outputCol="_counts", minDF=1.0, vocabSize=max(terms, 1)).fit(corpus)
     counted = cv.transform(corpus)
     idf = IDF(inputCol="_counts", outputCol="features", minDocFreq=MIN_DOC_FREQ).fit(counted)
     vectors = cut_lineage(idf.transform(counted).select(*DOC_KEYS, "features"))
