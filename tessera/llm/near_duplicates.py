@@ -5,9 +5,10 @@ follows is on classes.  One hash of each shingle both picks its bin and ranks it
 smallest of each bin makes the signature; an empty bin borrows from another one, walking the bins in
 an order of its own.  Bands of five bins give the buckets.
 
-In each bucket the classes are compared with one centre only, which bounds the pairs by the rows; each
-bucket draws its own, so a large group is held together by many centres.  After ``STARS`` turns, what
-shares a bucket but is not joined by confirmed links is compared directly: no link depends on a draw.
+In each bucket the classes are compared with one centre only, the class that shares most buckets with
+others, which bounds the pairs by the rows.  Where this leaves a bucket in several groups, its classes are
+written as differences from the centre.  Similar classes differ from it alike, so those that agree in
+the first few of their differences are all that remain to be compared, and no link depends on the centre.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -25,7 +26,7 @@ from tessera.llm.words import Words, mix, split_words, text_slices
 
 BANDS, ROWS = 30, 5
 BINS = BANDS * ROWS
-STARS = 3
+SALTS = 64
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 _random = np.random.default_rng(97)
@@ -117,13 +118,59 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
 
 
+def _with_centre(spokes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``spokes`` (node, centre, ...) with the shingles of both, _x and _c; a centre of many nodes is spread over tasks."""
+    salted = spokes.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)))
+    centres = salted.select("centre", "_salt").distinct().join(
+        sets.select(F.col("node").alias("centre"), F.col("shingles").alias("_c")), "centre")
+    return (salted.join(sets.select("node", F.col("shingles").alias("_x")), "node")
+            .join(centres, ["centre", "_salt"]).drop("_salt"))
+
+
+def _similar(shared: Column, sizes: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (sizes - shared)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs a, b whose full sets are similar enough."""
-    of_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
-    of_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
-    shared = F.size(F.array_intersect("_a", "_b"))
-    both = pairs.join(of_b, "b").join(of_a, "a").select("a", "b", shared.alias("shared"), (F.size("_a") + F.size("_b")).alias("sum"))
-    return both.where(100 * F.col("shared") >= percent * (F.col("sum") - F.col("shared"))).select("a", "b")
+    """The pairs (node, centre) whose full sets are similar enough, as a and b."""
+    both = _with_centre(pairs, sets).select(
+        "node", "centre", F.size(F.array_intersect("_x", "_c")).alias("_shared"), (F.size("_x") + F.size("_c")).alias("_sizes"))
+    return both.where(_similar(F.col("_shared"), F.col("_sizes"), percent)).select(F.col("node").alias("a"), F.col("centre").alias("b"))
+
+
+def _differences(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The first differences of each node from its centre, one a row, with their position.
+
+    Shingles that only the node has come first: few others share them.  Let d(x) be the differences of x
+    from the centre.  Similar x and y differ in at most (|x| + |y|) * (100 - percent) / (100 + percent)
+    shingles, which is at most |x| * (100 - percent) / percent; the first difference that they share has no
+    more than that many before it.
+    """
+    own, lost = F.array_except("_x", "_c"), F.array_except("_c", "_x")
+    found = (_with_centre(spokes, sets)
+             .select("centre", "node", "group", F.size("_x").alias("n"), F.size("_c").alias("_n"),
+                     F.concat(F.sort_array(own), F.sort_array(lost)).alias("_d"))
+             .withColumn("size", F.size("_d"))
+             .withColumn("linked", (100 + percent) * F.col("size") <= (100 - percent) * (F.col("n") + F.col("_n"))))
+    first = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
+    return found.select("centre", "node", "group", "n", "size", "linked", F.posexplode(F.slice("_d", F.lit(1), first)).alias("place", "shingle"))
+
+
+def _remaining_pairs(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs (node, centre) of nodes in different groups that may be similar, by their shared differences.
+
+    Two nodes that are both linked to their centre are in one group.  If one isn't, similar nodes share at
+    least one difference.
+    """
+    left = differences.where("not linked").alias("l")
+    right = differences.alias("r")
+    apart = (F.col("l.n") + F.col("r.n")) * (100 - percent) / (100 + percent)
+    needed = (F.col("l.size") + F.col("r.size") - apart) / 2 - 1e-6
+    return (left.join(right, (F.col("l.centre") == F.col("r.centre")) & (F.col("l.shingle") == F.col("r.shingle"))
+                      & (F.col("l.group") != F.col("r.group")) & (F.col("r.linked") | (F.col("l.node") < F.col("r.node")))
+                      & (F.col("l.size") - F.col("l.place") >= needed) & (F.col("r.size") - F.col("r.place") >= needed)
+                      & (F.col("l.place") + F.col("r.place") <= apart + 1e-6))
+            .select(F.col("l.node").alias("node"), F.col("r.node").alias("centre")).distinct())
 
 
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFrame:
@@ -140,31 +187,28 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
                     .select("node", "n", classes.doc_id, F.explode("bands").alias("key")).distinct(), "buckets")
 
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("_of")).where("_of > 1")
-    buckets = store(members.join(shared, "key").select("key", "node", "n", "doc_id"), "buckets")
+    buckets = store(members.join(shared, "key").select("key", "node", "n", "doc_id", "_of"), "buckets")
     wanted = buckets.select("node", "doc_id").distinct()
     sets = store(_sets(docs.select("doc_id", "text").join(wanted, "doc_id"), size).dropDuplicates(["node"]), "shingle-sets")
-    buckets, groups, links = buckets.withColumn("group", F.col("node")), None, None
+
+    met = buckets.groupBy("node").agg(F.sum("_of").alias("_met"))
+    centres = (buckets.join(met, "node").groupBy("key").agg(F.max(F.struct("_met", "node", "n")).alias("_c"))
+               .select("key", F.col("_c.node").alias("centre"), F.col("_c.n").alias("_n")))
+    spokes = store(buckets.join(centres, "key").select("key", "node", "n", "centre", "_n"), "spokes")
 
     # Sizes alone rule out pairs whose smaller set is below the threshold of the larger one.
     fits = 100 * F.least("n", "_n") >= percent * F.greatest("n", "_n")
-    for turn in range(STARS + 1):
-        if groups is not None:
-            buckets = (buckets.drop("group").join(groups, "node", "left")
-                       .select("key", "node", "n", F.coalesce("component", "node").alias("group")))
-        mixed = buckets.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
-        buckets = store(buckets.join(mixed.select("key"), "key").select("key", "node", "n", "group"), "buckets")
-        ends = buckets.select("key", F.col("node").alias("_node"), F.col("n").alias("_n"), F.col("group").alias("_group"))
-        if turn < STARS:
-            drawn = F.xxhash64(F.lit(turn), "key", "_node")
-            ends = ends.groupBy("key").agg(F.min(F.struct(drawn, "_node", "_n", "_group")).alias("_c")).select("key", "_c.*")
-        pairs = (buckets.join(ends, "key").where((F.col("group") != F.col("_group")) & fits)
-                 .select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct())
-        found = store(_confirmed(pairs, sets, percent), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = store(connected_components(links), "components")
-    if groups is None:
-        groups = sketch.select("node", F.col("node").alias("component")).limit(0)
+    links = store(_confirmed(spokes.where((F.col("node") != F.col("centre")) & fits).select("node", "centre").distinct(),
+                             sets, percent), "links")
+    groups = store(connected_components(links), "components")
+
+    spokes = spokes.join(groups, "node", "left").select("key", "node", "centre", F.coalesce("component", "node").alias("group"))
+    mixed = spokes.groupBy("key").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low != _high")
+    rest = spokes.join(mixed.select("key"), "key").where("node != centre").select("node", "centre", "group").distinct()
+    differences = store(_differences(rest, sets, percent), "differences")
+    more = store(_confirmed(_remaining_pairs(differences, percent), sets, percent), "links")
+    if not more.isEmpty():
+        groups = store(connected_components(links.union(more)), "components")
 
     grouped = (sketch.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
