@@ -89,12 +89,13 @@ def test_packing_is_gapless_and_cuts_long_texts_only(docs, empty):
     assert pack_documents(empty, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
-def test_near_duplicates_equal_a_direct_comparison(docs, empty):
-    def shingles(text):
-        w = (text or "").lower().split()
-        return {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
+def shingles(text):
+    w = (text or "").lower().split()
+    return {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
 
-    sets = {r[0]: shingles(r[1]) for r in made_up_documents()}
+
+def direct_groups(sets):
+    """The smallest id reachable over links, by comparing all pairs until nothing changes."""
     group = {i: i for i in sets}
     changed = True
     while changed:
@@ -104,6 +105,12 @@ def test_near_duplicates_equal_a_direct_comparison(docs, empty):
                 both = len(sets[a] & sets[b])
                 if both and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both) and group[a] < group[b]:
                     group[b], changed = group[a], True
+    return group
+
+
+def test_near_duplicates_equal_a_direct_comparison(docs, empty):
+    sets = {r[0]: shingles(r[1]) for r in made_up_documents()}
+    group = direct_groups(sets)
     found = near_duplicates(docs).collect()
     assert len(found) == len(made_up_documents())
     assert all(r.component_id == group[r.doc_id] and r.n_shingles == len(sets[r.doc_id]) for r in found)
@@ -112,6 +119,22 @@ def test_near_duplicates_equal_a_direct_comparison(docs, empty):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == sorted(set(group.values()))
 
 
+def test_near_duplicates_far_from_the_centre_keep_their_links(spark):
+    draw = random.Random(3)
+    texts = [[f"w{i}" for i in range(120)]]
+    for i in range(1, 150):  # made-up copies of copies: most drift away from the first text, some from each other
+        words = list(texts[0] if i % 3 == 0 else texts[draw.randrange(len(texts))])
+        for _ in range(draw.randint(5, 9) if i % 3 == 0 else draw.randint(1, 3)):
+            words[draw.randrange(len(words))] = f"x{draw.randrange(10 ** 6)}"
+        texts.append(words[:draw.choice([120, 120, 110])])
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    group = direct_groups({i: shingles(text) for i, text in rows})
+    far = [i for i in group if group[i] == 0 and 100 * len(shingles(rows[i][1]) & shingles(rows[0][1])) < 70 * 117]
+    assert far and len(set(group.values())) > 1
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
 def test_byte_model_equals_a_direct_trie(docs, empty):
     texts = {r[0]: r[1] for r in made_up_documents() if r[0] < 160 and r[0] != 5}
     trie, seen = defaultdict(Counter), Counter()
