@@ -85,9 +85,10 @@ def document_rates(sizes: DataFrame, targets: DataFrame, most: int = MOST_COPIES
                 .withColumn("high", F.when(gap > 0, F.col("rate")).otherwise(F.col("high")))
                 .withColumn("off", F.abs(gap) / F.col("target")))
         inside = (F.col("slope") > 0) & (newton > F.col("low")) & (newton < F.col("high"))
+        # One row a source, which every task of the next step gets anyway: one task adds up the partial sums.
         state = cut_lineage(step.select(
             "key", "target", F.when(F.col("off") <= TOLERANCE, F.col("rate")).when(inside, newton)
-            .otherwise((F.col("low") + F.col("high")) / 2).alias("rate"), "low", "high", "off"))
+            .otherwise((F.col("low") + F.col("high")) / 2).alias("rate"), "low", "high", "off").coalesce(1))
         if (state.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
             break
     rates = F.broadcast(state.select("key", "rate"))
