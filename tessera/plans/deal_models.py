@@ -31,7 +31,6 @@ CATEGORY_FEATURES = ("primary_competitor", "deal_type", "product_line_name", "se
 STAGE_FEATURES = ("deal_type", "days_in_01", "days_in_02", "days_in_03", "days_in_04", "days_in_04a",
                   "days_in_04b", "days_in_05", "days_in_current_stage", "primary_competitor")
 STATUSES = ("Lost", "Won", "Withdrawn")
-FIT_ROWS = 50_000
 BOOTSTRAP_ROWS = 300000
 LATENT_ATTRIBUTES = ("primary_competitor", "deal_type", "product_line_name", "service_line", "business_group",
                      "industry_segment", "industry_vertical")
@@ -173,9 +172,8 @@ def deal_stage_bootstrap_network(spark: SparkSession, data_dir: str, n: int = BO
     counts = sampling.bootstrap_counts(train, ["opp_id"], n, SEED + 1)
     # A deal drawn k times counts k times in the loss, which is the same as k copies of its row.
     drawn = cut_lineage(counts.withColumn("copies", F.col("copies").cast("double")))
-    # Every step is a job over the stored rows: few rows need few tasks.
-    drawn = drawn.coalesce(1 + drawn.count() // FIT_ROWS)
-    model = fit_classifier(drawn, STAGE_FEATURES, "status", hidden=30, max_iter=4000, weight="copies")
+    # n draws hit at most n deals, however many there are.
+    model = fit_classifier(drawn, STAGE_FEATURES, "status", hidden=30, max_iter=4000, weight="copies", bounded=True)
     scored = predict_classifier(model, frame.filter("test")).withColumnRenamed("prediction", "predicted")
     return scored.agg(F.lit(n).cast("long").alias("bootstrap_rows"), F.count(F.lit(1)).cast("long").alias("test_rows"),
                       F.avg((F.col("status") == F.col("predicted")).cast("double")).alias("accuracy"))

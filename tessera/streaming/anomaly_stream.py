@@ -3,15 +3,17 @@
 The sample table is read as a file stream.  Each micro-batch is handled in
 ``foreachBatch``:
 
-1. its lines are written under ``samples/batch_id=<id>`` (overwritten on a
-   replay, so a restarted batch never adds lines twice);
+1. its lines are written under ``samples/batch_id=<id>``, dealt to buckets by
+   file name (overwritten on a replay, so a restarted batch never adds lines
+   twice); later batches read the buckets of their own files only;
 2. the files it touched are re-framed from all of their stored lines (copies
    of a line count once), scored with the saved wind-speed model loaded once
    at start, and their report rows written under ``report/batch_id=<id>``.
 
 The current report is, per file, the row of its latest batch.  Once every
 input file has been processed it equals the batch report over the whole
-table.  Offsets live in the stream's checkpoint folder under the work folder.
+table.  Offsets live in the stream's checkpoint folder under the work folder,
+which belongs to one model: a new model scores all input again.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from tessera.plans.turbine import ANOMALY_K, FIXED_SIGMA, ensure_wind_model, sco
 from tessera.operators.frames import frame_features
 from tessera.session import path_exists, state_path
 
+#: Parts of the stored samples by file name.
+BUCKETS = 64
+
 
 def _latest_report(spark: SparkSession, report_dir: str) -> DataFrame:
     rows = spark.read.parquet(report_dir)
@@ -35,18 +40,19 @@ def _latest_report(spark: SparkSession, report_dir: str) -> DataFrame:
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def start_anomaly_stream(spark: SparkSession, source_dir: str, pattern: str, work: str, model,
-                         max_files_per_trigger: int = 1):
-    """Start the streaming report over Parquet sample files in ``source_dir`` matching ``pattern``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+def start_anomaly_stream(spark: SparkSession, source: str, work: str, model, max_files_per_trigger: int = 1):
+    """Start the streaming report over the Parquet files, or folders of part files, that ``source`` matches."""
+    schema = spark.read.parquet(source).schema
     samples_dir = f"{work}/samples"
     report_dir = f"{work}/report"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = sample_lines(batch)
-        lines.write.mode("overwrite").parquet(f"{samples_dir}/batch_id={batch_id}")
-        stored = session.read.parquet(samples_dir).drop("batch_id")
+        lines = sample_lines(batch).withColumn("bucket", F.pmod(F.xxhash64("source_file"), F.lit(BUCKETS)))
+        lines.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{samples_dir}/batch_id={batch_id}")
+        buckets = [row[0] for row in lines.select("bucket").distinct().collect()]
+        stored = (session.read.schema(lines.schema).parquet(samples_dir).filter(F.col("bucket").isin(buckets))
+                  .drop("batch_id", "bucket"))
         touched = lines.select("source_file").distinct()
         files = stored.join(touched, "source_file", "left_semi")
         frames = scored_frames(frame_features(files))
@@ -54,8 +60,7 @@ def start_anomaly_stream(spark: SparkSession, source_dir: str, pattern: str, wor
         report = anomaly_report(scored, k=ANOMALY_K, sigma=FIXED_SIGMA)
         report.write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
 
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", pattern).parquet(source_dir))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     return (stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{work}/checkpoint")
             .trigger(availableNow=True).start())
@@ -64,8 +69,8 @@ def start_anomaly_stream(spark: SparkSession, source_dir: str, pattern: str, wor
 def streaming_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over the sample table until all input is processed; return the current report."""
     model = ensure_wind_model(spark, data_dir)
-    work = state_path(spark, "streams/turbine_anomalies", os.path.abspath(data_dir), per_run=False)
-    query = start_anomaly_stream(spark, data_dir, "turbine_samples*.parquet", work, model)
+    work = state_path(spark, "streams/turbine_anomalies", os.path.abspath(data_dir), model.uid, per_run=False)
+    query = start_anomaly_stream(spark, f"{data_dir.rstrip('/')}/turbine_samples*.parquet", work, model)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"anomaly stream failed: {query.exception()}")

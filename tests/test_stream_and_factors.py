@@ -21,6 +21,35 @@ def test_stream_equals_batch_report_and_restarts_cleanly(spark, small):
     assert again.exceptAll(streamed).count() == 0 and streamed.exceptAll(again).count() == 0
 
 
+def test_stream_reads_a_folder_of_part_files(spark, small, tmp_path):
+    samples = spark.read.parquet(f"{small}/turbine_samples.parquet")
+    samples.repartition(3).write.parquet(f"{tmp_path}/turbine_samples.parquet")
+    model = turbine.ensure_wind_model(spark, small)
+    anomaly_stream.start_anomaly_stream(spark, f"{tmp_path}/turbine_samples*.parquet", f"{tmp_path}/work", model).awaitTermination()
+    streamed = anomaly_stream._latest_report(spark, f"{tmp_path}/work/report")
+    whole = anomaly_stream.streaming_anomaly_report(spark, small)
+    same = ["file", "timestamp", "anomaly_count", "count"]
+    assert streamed.count() == whole.count() > 0
+    assert streamed.select(same).exceptAll(whole.select(same)).count() == 0
+
+
+def test_user_ids_beyond_32_bits_get_factors(spark, tmp_path):
+    users = [3_000_000_000 + i for i in range(6)]
+    spark.createDataFrame([(u, a, 1 + (u + a) % 4) for u in users for a in (1, 2, 3)],
+                          "user_id long, artist_id int, play_count int").write.parquet(f"{tmp_path}/plays.parquet")
+    spark.createDataFrame([(0, 3, 2)], "seq long, alias_id int, canonical_id int").write.parquet(f"{tmp_path}/artist_aliases.parquet")
+    assert sorted(r["user_id"] for r in artists.implicit_artist_factors(spark, str(tmp_path)).collect()) == users
+
+
+def test_bootstrap_network_beats_the_most_common_status(spark, small):
+    from tessera.plans import deal_models
+    found = deal_models.deal_stage_bootstrap_network(spark, small).first()
+    assert found["bootstrap_rows"] == 300_000 and found["test_rows"] > 0
+    frame = deal_models._split(deal_models.stage_frame(spark, small)).filter("test")
+    common = max(r["count"] for r in frame.groupBy("status").count().collect())
+    assert found["accuracy"] >= common / found["test_rows"]
+
+
 def test_implicit_factors_are_finite_and_one_per_user(spark, small):
     factors = artists.implicit_artist_factors(spark, small).collect()
     users = {r["user_id"] for r in factors}
