@@ -1,8 +1,9 @@
 """Quality rules: base limits on words, then robust multivariate outliers per language and source.
 
 Each group's centre and scatter come from its minimum-covariance-determinant subset: the share ``CORE``
-of its texts whose statistics have the tightest scatter.  Starts are searched on a bounded draw of each
-group; concentration steps over all rows then refine them.
+of its statistic vectors with the tightest scatter.  Equal vectors count once, so that copies of one text,
+however many, can't pull the estimate towards themselves.  Starts are searched on a bounded draw of each
+group; concentration steps over all its vectors then refine them.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.statistics import text_counts
 from tessera.llm.store import store
 from tessera.llm.words import text_slices
 
-CORE = 0.75
+CORE = 0.5
 DRAW = 1_000
 SMALLEST = 50
 STARTS = 30
@@ -35,7 +36,10 @@ PAIRS = [(i, j) for i in range(DIMENSIONS) for j in range(i, DIMENSIONS)]
 
 
 def statistic_vectors(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """Log rates of each text, shrunk towards usual values by ``SMOOTHING`` words so that short texts aren't noisy."""
+    """Log rates of each text, shrunk towards usual values by ``SMOOTHING`` words so that short texts aren't noisy.
+
+    They are rounded, so that equal counts give equal vectors.
+    """
     c = {k: v.astype(float) for k, v in counts.items()}
     words = c["n_words"] + SMOOTHING
     return np.stack([
@@ -45,7 +49,7 @@ def statistic_vectors(counts: dict[str, np.ndarray]) -> np.ndarray:
         np.log(0.05 + c["n_exclaims"] / words),
         np.log((c["n_distinct_words"] + 0.8 * SMOOTHING) / words),
         np.log((c["n_upper"] + 0.4 * SMOOTHING) / words),
-    ], axis=1)
+    ], axis=1).round(9)
 
 
 def chi_square_quantile(p: float, k: int) -> float:
@@ -105,21 +109,22 @@ def _model_rows(groups: list[int], estimates: list[tuple[np.ndarray, np.ndarray]
                          "inverse": [np.linalg.inv(s)[upper] for _, s in estimates]})
 
 
-def _starts(rows: DataFrame) -> DataFrame:
-    """A first estimate for each group from a draw of about ``DRAW`` of its rows."""
+def _starts(vectors: DataFrame) -> DataFrame:
+    """A first estimate for each group from a draw of about ``DRAW`` of its vectors."""
     share = F.least(F.lit(1.0), DRAW / F.col("members")) * (1 << 30)
-    drawn = rows.where(F.pmod(F.xxhash64(F.lit(3), "doc_id", "n_words", "word_chars"), F.lit(1 << 30)) < share)
+    drawn = (vectors.join(vectors.groupBy("group").agg(F.count(F.lit(1)).alias("members")), "group")
+             .withColumn("draw", F.xxhash64(F.lit(3), "x")).where(F.pmod("draw", F.lit(1 << 30)) < share))
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack(frame.sort_values("doc_id")["x"])
+        x = np.stack(frame.sort_values("draw")["x"])
         return _model_rows([frame["group"].iloc[0]], [tightest_core(x)])
 
-    return drawn.select("group", "doc_id", "x").groupBy("group").applyInPandas(run, _MODEL)
+    return drawn.select("group", "draw", "x").groupBy("group").applyInPandas(run, _MODEL)
 
 
-def _concentrate(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """One concentration step: estimate each group anew from its ``CORE`` nearest rows."""
-    near = store(rows.join(model, "group").select("group", "x", _squared_distance().alias("d")), "outlier-distances")
+def _concentrate(vectors: DataFrame, model: DataFrame) -> DataFrame:
+    """One concentration step: estimate each group anew from its ``CORE`` nearest vectors."""
+    near = store(vectors.join(model, "group").select("group", "x", _squared_distance().alias("d")), "outlier-distances")
     cut = near.groupBy("group").agg(F.percentile_approx("d", CORE, 10_000).alias("cut"))
     moments = [F.sum(F.col("x")[i]) for i in range(DIMENSIONS)] + [F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in PAIRS]
     sums = (near.join(cut, "group").where(F.col("d") <= F.col("cut")).groupBy("group")
@@ -151,16 +156,15 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     passed = measured.where("not base_failed")
     sizes = (passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("members"))
              .withColumn("group", F.when(F.col("members") >= SMALLEST,
-                                         F.xxhash64(F.to_json(F.struct("lang", "source")))).otherwise(F.lit(0)))
-             .withColumn("members", F.sum("members").over(Window.partitionBy("group"))))
+                                         F.xxhash64(F.to_json(F.struct("lang", "source")))).otherwise(F.lit(0))))
     sizes = store(sizes.withColumnsRenamed({"lang": "_l", "source": "_s"}), "outlier-groups")
     same = F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s"))
-    rows = store(passed.join(sizes, same).select("group", "members", "doc_id", "n_words", "word_chars", "x"), "outlier-rows")
-    model = store(_starts(rows), "outlier-model")
+    vectors = store(passed.join(sizes, same).select("group", "x").distinct(), "outlier-vectors")
+    model = store(_starts(vectors), "outlier-model")
     for _ in range(STEPS):
-        model = _concentrate(rows, model)
+        model = _concentrate(vectors, model)
     # The core's edge must lie where it does for normal data: that scales its scatter to the whole group's.
-    edge = (rows.join(model, "group").groupBy("group")
+    edge = (vectors.join(model, "group").groupBy("group")
             .agg((F.percentile_approx(_squared_distance(), CORE, 10_000) / chi_square_quantile(CORE, DIMENSIONS)).alias("scale")))
     limits = model.join(edge, "group").join(sizes.select("group", "_l", "_s"), "group")
     distance = _squared_distance() / F.greatest(F.col("scale"), F.lit(1.0))

@@ -195,6 +195,17 @@ def test_rules_reject_odd_texts_and_keep_plain_ones(docs, empty):
     assert judge_documents(empty).count() == 0
 
 
+def test_rules_reject_a_text_that_makes_up_a_third_of_its_group(spark):
+    draw = random.Random(4)
+    plain = [" ".join("".join(draw.choices("aeinorst", k=draw.randint(2, 7))) for _ in range(80)) for _ in range(200)]
+    # Made up for the test: shouted words of unusual length.
+    odd = " ".join("".join(draw.choices("AEINORST", k=18)) + "!" for _ in range(80))
+    rows = [(i, t, "en", "s") for i, t in enumerate(plain + [odd] * 100)]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == set(range(200))
+
+
 def test_mixture_and_language_steps_keep_the_columns(docs, empty):
     known = keep_known_languages(docs)
     assert known.columns == docs.columns
