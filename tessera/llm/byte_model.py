@@ -16,13 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.store import store
 from tessera.llm.words import split_words, text_slices
 
-ORDER = 4
+ORDER = 6
 PART_BYTES = 32 << 20
 MERGE_ROWS = 3_000_000
 WORD_BIT = np.uint64(1 << 63)
@@ -105,37 +105,30 @@ def _count(dealt: DataFrame) -> DataFrame:
 
 
 def string_costs(totals: DataFrame) -> DataFrame:
-    """log10 probability of the last byte of each string after the others: key, n (training count) -> key, value."""
-    def suffix(order: int) -> Column:
-        return F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+    """log10 probability of the last byte of each string after the others: key, n (training count) -> key, value.
 
-    levels = []
-    for order in range(ORDER + 1):
-        seen = totals.where("n > 0").groupBy(suffix(order).alias("s")).agg(F.sum("n").alias("n"))
-        levels.append(seen.select("s", F.shiftright("s", 8).alias("c"), "n"))
-    rows = totals.select("key")
-    for order, seen in enumerate(levels):
-        contexts = seen
-        offered = F.lit(0)
-        if order:
-            below = levels[order - 1].select(F.col("s").alias("_s"), F.col("n").alias("_n"))
-            contexts = seen.join(below, seen.s.bitwiseAND(F.lit((1 << 8 * order) - 1)) == F.col("_s"))
-            offered = F.sum("_n")
-        contexts = contexts.groupBy("c").agg(F.sum("n").alias(f"t{order}"), F.count(F.lit(1)).alias(f"d{order}"),
-                                             F.max(F.lit(0)).alias("_") if not order else offered.alias(f"e{order}"))
-        rows = (rows.join(seen.select(F.col("s").alias("_s"), F.col("n").alias(f"n{order}")), suffix(order) == F.col("_s"), "left")
-                .join(contexts.withColumnRenamed("c", "_c"), F.shiftright(suffix(order), 8) == F.col("_c"), "left")
-                .drop("_s", "_c", "_"))
-
-    value = F.when(F.col("d0").isNull(), -F.log10(F.lit(256.0))).otherwise(-F.log10(F.greatest(256.0 - F.col("d0"), F.lit(1.0))))
+    Orders build on each other: ``shorter`` is what a string costs once its own context has escaped.  No
+    context has more than 256 strings, and no string extends to more than 256, so no key is large.
+    """
+    seen, rows = F.col("n") > 0, None
     for order in range(ORDER + 1):
-        above = order < ORDER
-        total = F.col(f"t{order}") - (F.coalesce(f"e{order + 1}", F.lit(0)) if above else 0)
-        kinds = F.col(f"d{order}") - (F.coalesce(f"d{order + 1}", F.lit(0)) if above else 0)
-        hit = F.log10((2 * F.col(f"n{order}") - 1) / (2 * total))
-        escape = F.when(kinds > 0, F.log10(kinds / (2 * total))).otherwise(0.0)
-        value = F.when(F.col(f"n{order}").isNotNull(), hit).when(F.col(f"d{order}").isNotNull(), escape + value).otherwise(value)
-    return rows.select("key", value.alias("value"))
+        shared = F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+        own = totals.groupBy(shared.alias("s")).agg(F.sum("n").alias("n")) if order < ORDER else totals.select(F.col("key").alias("s"), "n")
+        context = Window.partitionBy(F.shiftright("s", 8))
+        counts = {"t": F.sum("n").over(context), "d": F.count_if(seen).over(context)}
+        if rows is None:
+            rows = own.withColumns(counts).withColumn("shorter", -F.log10(F.greatest(256.0 - F.col("d"), F.lit(1.0))))
+            continue
+        below = rows.select(*(F.col(c).alias(f"_{c}") for c in ("s", "n", "t", "d", "shorter")))
+        rows = own.join(below, F.col("s").bitwiseAND(F.lit((1 << 8 * order) - 1)) == F.col("_s"))
+        rows = rows.withColumns(counts | {"offered": F.sum(F.when(seen, F.col("_n")).otherwise(0)).over(context)})
+        total, kinds = F.col("_t") - F.col("offered"), F.col("_d") - F.col("d")
+        shorter = (F.when(seen, 0.0).when(F.col("_n") > 0, F.log10((2 * F.col("_n") - 1) / (2 * total)))
+                   .otherwise(F.when(kinds > 0, F.log10(kinds / (2 * total))).otherwise(0.0) + F.col("_shorter")))
+        rows = rows.select("s", "n", "t", "d", shorter.alias("shorter"))
+    value = F.when(seen, F.log10((2 * F.col("n") - 1) / (2 * F.col("t")))).otherwise(
+        F.when(F.col("d") > 0, F.log10(F.col("d") / (2 * F.col("t")))).otherwise(0.0) + F.col("shorter"))
+    return rows.select(F.col("s").alias("key"), value.alias("value"))
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -187,10 +180,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                     normal = _normal(texts_)
                     n = len(normal)
                     codes, owner = _strings(normal)
-                    # Sorted lookups stay in cache; the text's index rides in the bits above the string.
-                    packed = np.sort(codes << np.uint64(24) | owner.astype(np.uint64))
-                    at = np.searchsorted(key, packed >> np.uint64(24))
-                    score = np.bincount((packed & np.uint64(0xFFFFFF)).astype(np.int64), value[at], n)
+                    # Sorted lookups stay in cache.
+                    order = np.argsort(codes)
+                    score = np.bincount(owner[order], value[np.searchsorted(key, codes[order])], n)
                     words_, owner = _words(normal)
                     seen = value[np.searchsorted(key, words_)]
                     end = value[np.searchsorted(key, END_WORD)]

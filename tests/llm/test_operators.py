@@ -140,20 +140,20 @@ def test_byte_model_equals_a_direct_trie(docs, empty):
     trie, seen = defaultdict(Counter), Counter()
 
     def stream(text):
-        return b"\n" * 4 + b" ".join(text.encode().lower().split()) + b"\n"
+        return b"\n" * 6 + b" ".join(text.encode().lower().split()) + b"\n"
 
     for i, text in texts.items():
         if i % 3:
             s = stream(text)
             seen.update([*text.lower().split(), None])
-            for j in range(4, len(s)):
-                for k in range(5):
+            for j in range(6, len(s)):
+                for k in range(7):
                     trie[s[j - k:j]][s[j]] += 1
 
     def cost(context, byte):
         out, excluded = 0.0, set()
-        for k in range(4, -1, -1):
-            counts = trie.get(context[4 - k:])
+        for k in range(6, -1, -1):
+            counts = trie.get(context[6 - k:])
             if counts:
                 left = {b: n for b, n in counts.items() if b not in excluded}
                 if byte in left:
@@ -165,7 +165,7 @@ def test_byte_model_equals_a_direct_trie(docs, empty):
     rows = docs.where("doc_id < 160 and doc_id != 5")
     for r in score_texts(rows, F.col("doc_id") % 3 != 0).collect():
         s, tokens = stream(texts[r.doc_id]), [*texts[r.doc_id].lower().split(), None]
-        assert r.score == pytest.approx(sum(cost(s[j - 4:j], s[j]) for j in range(4, len(s))), abs=1e-6)
+        assert r.score == pytest.approx(sum(cost(s[j - 6:j], s[j]) for j in range(6, len(s))), abs=1e-6)
         base = sum(math.log10((seen[t] + 1) / (seen.total() + len(seen) + 1)) for t in tokens)
         assert r.base_score == pytest.approx(base, abs=1e-6) and r.n_known == sum(seen[t] > 0 for t in tokens)
     assert score_texts(empty, F.lit(True)).count() == 0
