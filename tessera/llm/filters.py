@@ -50,8 +50,11 @@ def keep_good_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id, and repeated rows once."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id, and repeated rows once.
+
+    Texts are compared by runs of five words: with four, one other word in 40 would be enough to lose a text.
+    """
+    kept = near_duplicates(docs, size=5).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 

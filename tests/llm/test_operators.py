@@ -89,9 +89,9 @@ def test_packing_is_gapless_and_cuts_long_texts_only(docs, empty):
     assert pack_documents(empty, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
-def shingles(text):
+def shingles(text, size=4):
     w = (text or "").lower().split()
-    return {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
+    return {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
 
 
 def direct_groups(sets):
@@ -116,7 +116,14 @@ def test_near_duplicates_equal_a_direct_comparison(docs, empty):
     assert all(r.component_id == group[r.doc_id] and r.n_shingles == len(sets[r.doc_id]) for r in found)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
     assert near_duplicates(empty).count() == 0
-    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == sorted(set(group.values()))
+    kept = set(direct_groups({r[0]: shingles(r[1], 5) for r in made_up_documents()}).values())
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == sorted(kept)
+
+
+def test_texts_that_differ_in_one_word_of_forty_both_stay(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(0, " ".join(words)), (1, " ".join([*words[:20], "other", *words[21:]]))]
+    assert drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count() == 2
 
 
 def test_near_duplicates_far_from_the_centre_keep_their_links(spark):
