@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import f_pvalue, t_quantile_udf
+from tessera.operators.tables import melt
 
 
 def _stack(wide: DataFrame, structs: list[Column]) -> DataFrame:
@@ -98,6 +99,29 @@ def regression_anova(df: DataFrame, y: str, x: str) -> DataFrame:
     return rows.select("term", "df", "sum_sq", "mean_sq", "f_value", p.alias("p_value"))
 
 
+def attribute_anova(df: DataFrame, y: str, attributes: Sequence[str]) -> DataFrame:
+    """One-way analysis of variance of ``y`` by the levels of each attribute, all attributes in one pass.
+
+    Rows where ``y`` or the attribute is null don't count for that attribute.  Sums of squares come from
+    each level's centred moments, so large amounts lose no digits.  The F test is null where there is a
+    single level, one row a level, or no variation inside levels.
+    """
+    known = df.filter(F.col(y).isNotNull())
+    wide = known.select(F.col(y).cast("double").alias("y"), *[F.col(a).cast("string").alias(a) for a in attributes])
+    levels = melt(wide, ["y"], "attribute", "level").filter("level is not null").groupBy("attribute", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.var_pop("y").alias("var"))
+    overall = levels.groupBy("attribute").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("overall"))
+    off = F.col("mean") - F.col("overall")
+    sums = levels.join(overall, "attribute").groupBy("attribute").agg(
+        (F.count(F.lit(1)) - 1).alias("df_between"), (F.sum("n") - F.count(F.lit(1))).alias("df_within"),
+        F.sum(F.col("n") * off * off).alias("ss_between"), F.sum(F.col("n") * F.col("var")).alias("ss_within"))
+    f = F.when((F.col("df_between") > 0) & (F.col("df_within") > 0) & (F.col("ss_within") > 0),
+               (F.col("ss_between") / F.col("df_between")) / (F.col("ss_within") / F.col("df_within")))
+    tested = sums.withColumn("f_value", f)
+    p = f_pvalue(F.col("f_value"), F.col("df_between").cast("double"), F.col("df_within").cast("double"))
+    return tested.withColumn("p_value", F.when(F.col("f_value").isNotNull(), p))
+
+
 def group_mean_ci(df: DataFrame, y: str, by: str, level: float = 0.95) -> DataFrame:
     """Per group of ``by`` (null is a group): n, mean of y and a two-sided t interval."""
     agg = df.filter(F.col(y).isNotNull()).groupBy(by).agg(

@@ -49,6 +49,11 @@ def tcv_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.regression_anova(deals(spark, data_dir), "tcv", "tem")
 
 
+def tcv_attribute_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categorical attributes explain total contract value: one analysis of variance for each."""
+    return stats.attribute_anova(deals(spark, data_dir), "tcv", LEVEL_COLUMNS)
+
+
 def tcv_group_means_ci(spark: SparkSession, data_dir: str, by: str = "tem") -> DataFrame:
     """Mean total contract value per group of ``by`` with 95% t intervals."""
     return stats.group_mean_ci(deals(spark, data_dir), "tcv", by)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tessera.operators import text as tx
 from tessera.operators.sampling import ordered_index
 from tessera.session import cut_lineage, state_path, table
-from tessera.sources.posts import typed_posts
 
 DOC_KEYS = ("_doc_file", "_doc_row", "post_id")
 MIN_DOC_FREQ = 10
@@ -32,14 +31,6 @@ CLUSTER_ITERS = 20
 SEED = 7
 
 
-def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw post rows as a typed table (``posted_at`` parsed, other fields kept as given), written out."""
-    typed = typed_posts(table(spark, data_dir, "posts"))
-    out = state_path(spark, "tables/posts", os.path.abspath(data_dir))
-    typed.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = tx.doc_key(table(spark, data_dir, "posts"))
     tokens = tx.corpus_tokens(posts, table(spark, data_dir, "lexicon"), table(spark, data_dir, "stopwords"))

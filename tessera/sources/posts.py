@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 POST_FIELDS = ("post_id", "author_id", "date", "text", "url")
-RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in POST_FIELDS])
+NULL_MARK = "\\N"
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def scan_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless TSV post dumps; missing trailing fields become null, nothing is trimmed or unquoted."""
-    return (spark.read.schema(RAW_SCHEMA).option("sep", "\t").option("header", "false")
-            .option("quote", "\u0000").option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    """Read headerless TSV post dumps; a missing trailing field and ``\\N`` are null, an empty field is empty text.
+
+    Nothing is trimmed or unquoted, and only a line feed ends a post.
+    """
+    fields = F.split("value", "\t", len(POST_FIELDS))
+    lines = spark.read.option("lineSep", "\n").text(path).select(fields.alias("f"))
+    return lines.select(*[F.nullif(F.get("f", i), F.lit(NULL_MARK)).alias(n) for i, n in enumerate(POST_FIELDS)])
 
 
 def typed_posts(raw: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def test_lines_interactions_and_workbooks(spark):
     folder = tempfile.mkdtemp(prefix="run-src-")
     with open(os.path.join(folder, "a.txt"), "w") as fh:
         fh.write("1 10 3\n2  11 x\n")
-    lines = files.scan_lines(spark, os.path.join(folder, "a.txt"))
+    lines = files.scan_lines(spark, os.path.join(folder, "a.txt")).orderBy("line_no")
     assert [r["line_no"] for r in lines.collect()] == [1, 2]
     parsed = files.parse_interactions(lines).collect()
     assert (parsed[0]["user_id"], parsed[0]["item_id"], parsed[0]["count"]) == (1, 10, 3)
