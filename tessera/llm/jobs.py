@@ -18,6 +18,7 @@ from tessera.llm.quality import learn_quality, score_quality
 from tessera.llm.shards import interleave_shards
 from tessera.llm.store import fresh_path, store
 from tessera.llm.token_files import block_starts, read_token_files, write_token_files
+from tessera.llm.whitening import fit_whitening, whiten
 from tessera.llm.words import text_crc32, word_count
 from tessera.session import table
 
@@ -99,3 +100,14 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a byte-context model; the texts of fold 2 of 7 are held out from training."""
     scores = score_texts(table(spark, data_dir, "documents"), fold(7) != 2)
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors on the 32 leading components of the table, scaled to variance 1."""
+    vectors = table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors)
+    shares = F.array(*map(F.lit, (model.variances / (model.total_variance or 1.0)).tolist())).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.centre.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
