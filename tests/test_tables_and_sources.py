@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import evaluation, tables
-from tessera.sources import files
+from tessera.sources import files, workbooks
 
 
 def test_table_operators(spark):
@@ -56,5 +56,5 @@ def test_lines_interactions_and_workbooks(spark):
         z.writestr("xl/sharedStrings.xml", strings)
     with open(os.path.join(folder, "book.xlsx"), "wb") as fh:
         fh.write(buf.getvalue())
-    rows = files.scan_workbooks(spark, folder).collect()
+    rows = workbooks.scan_workbooks(spark, folder).collect()
     assert len(rows) == 1 and rows[0]["values"] == ["42", "KX-1"] and rows[0]["columns"] == ["Order", "Item"]
