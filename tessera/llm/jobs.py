@@ -14,10 +14,12 @@ from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.nearest import top_products
 from tessera.llm.outliers import BASE, judge_documents
 from tessera.llm.packing import pack_documents
+from tessera.llm.phrases import collocations
 from tessera.llm.quality import learn_quality, score_quality
 from tessera.llm.shards import interleave_shards
 from tessera.llm.store import fresh_path, store
 from tessera.llm.token_files import block_starts, read_token_files, write_token_files
+from tessera.llm.toxicity import learn_toxicity, score_toxicity
 from tessera.llm.whitening import fit_whitening, whiten
 from tessera.llm.words import text_crc32, word_count
 from tessera.session import table
@@ -111,3 +113,16 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.centre.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; the texts of fold 0 of 5 are held out from learning."""
+    docs = table(spark, data_dir, "documents")
+    model = learn_toxicity(docs, table(spark, data_dir, "labels"), fold(5) != 0)
+    return score_toxicity(docs, model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
