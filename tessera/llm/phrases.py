@@ -49,6 +49,14 @@ class Proposals:
     def __or__(self, other: Proposals) -> Proposals:
         return Proposals(self.words | other.words, self.pairs | other.pairs)
 
+    def packed(self) -> tuple[bytes, bytes]:
+        """Both bitmaps compressed, so that few proposals travel as few bytes."""
+        return zlib.compress(self.words, 1), zlib.compress(self.pairs, 1)
+
+    @classmethod
+    def unpacked(cls, bitmaps: tuple[bytes, bytes] | None) -> Proposals | None:
+        return None if bitmaps is None else cls(*(np.frombuffer(zlib.decompress(b), np.uint8) for b in bitmaps))
+
     def covers(self, other: Proposals) -> bool:
         return not ((other.words & ~self.words).any() or (other.pairs & ~self.pairs).any())
 
@@ -87,7 +95,7 @@ def _count(docs: DataFrame, proposed: Proposals | None, counted: Proposals | Non
     proposed pairs, save those that ``counted`` had proposed already; and, without ``counted``, of all single
     words, with the number of all words as a row of size 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((proposed, counted))
+    shared = docs.sparkSession.sparkContext.broadcast([p and p.packed() for p in (proposed, counted)])
 
     def phrases(lang: np.ndarray, words: Words, allowed: Proposals | None, before: Proposals | None) -> Iterator[np.ndarray]:
         """Rows (language and size, w1, w2, w3, 1) of the phrases to count."""
@@ -125,7 +133,7 @@ def _count(docs: DataFrame, proposed: Proposals | None, counted: Proposals | Non
         yield rows(3, triple)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed, before = shared.value
+        allowed, before = map(Proposals.unpacked, shared.value)
         languages: dict[int, str] = {}
         names: dict[int, bytes] = {}
         held: list[np.ndarray] = []

@@ -257,7 +257,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample: in
     chance = np.concatenate([*clean["totals"], np.zeros(0)])
     decay = 1 / max(chance.mean() if len(chance) else 0.0, 0.05)
     tail = ToxicityModel(full, (len(chance) + 1) / (clean["n"].sum() + 1), decay)
-    evidence = np.array([tail.evidence(a, b.tolist()) for a, b in zip(seen["n"], seen["totals"], strict=True)])
+    evidence = np.array([tail.evidence(a, list(b)) for a, b in zip(seen["n"], seen["totals"], strict=True)])
     toxic = seen["toxic"].to_numpy(float)
     share = np.array([sizes[k] / max((toxic == k).sum(), 1) for k in (0, 1)])
     return ToxicityModel(full, tail.rate, tail.decay, *_fit_curve(evidence, toxic, share[toxic.astype(int)]))
