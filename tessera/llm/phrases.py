@@ -23,12 +23,13 @@ from tessera.llm.store import store
 from tessera.llm.words import Words, mix, split_words, text_slices
 
 UNKNOWN = "und"
-SAMPLE_SHARE = 8
+SAMPLE_SHARE = 32
 FILTER_BITS = 27
-HELD_ROWS = 1_500_000
+SLICE_BYTES = 1 << 22
 SCORE_UNIT = 1_000_000
-KEY = ["lang", "size", "w1", "w2", "w3", "word"]
-COUNTS = "lang string, size int, w1 long, w2 long, w3 long, word string, n long"
+# A phrase: its language's key times 4 plus its size, hashes of its words (0: none), and the text of a single word.
+KEY = ["kind", "w1", "w2", "w3", "word"]
+COUNTS = "kind long, w1 long, w2 long, w3 long, word string, n long"
 
 # A to Z count as a to z; marks that end a piece become line feeds.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
@@ -75,17 +76,52 @@ def _lang_keys(names: list[str]) -> np.ndarray:
     return np.array([zlib.crc32(name.encode()) for name in names], np.uint64)
 
 
-def _tally(rows: np.ndarray) -> np.ndarray:
-    """Add up the last column of rows that are equal in all others."""
-    key = np.zeros(len(rows), np.uint64)
-    for i in range(4):
-        key = (key + rows[:, i]) * _ODD[i]
-    rows = rows[np.argsort(key)]
-    first = np.flatnonzero(np.append(True, (rows[1:, :4] != rows[:-1, :4]).any(axis=1))[:len(rows)])
-    out = rows[first]
-    if len(first):
-        out[:, 4] = np.add.reduceat(rows[:, 4], first)
-    return out
+def _texts(words: Words, at: np.ndarray) -> pa.Array:
+    """The words ``at`` as text."""
+    starts, lengths = words.starts[at], words.ends[at] - words.starts[at]
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    found = words.buffer[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(found)])
+
+
+def _slice_counts(langs: list[str], words: Words, allowed: Proposals | None, before: Proposals | None) -> Iterator[pa.RecordBatch]:
+    """Counts over the texts of one slice; see :func:`_count` for what is counted."""
+    keys = _lang_keys(langs)
+    owner = np.repeat(np.arange(len(langs)), np.diff(words.first))
+    piece = np.cumsum(words.buffer == 10)[words.starts] + owner
+    # Distinct words of a language are numbered, and so are pairs after them: phrases become plain integers.
+    mixed = words.hashes ^ (keys[owner] * _ODD[3])
+    _, first, word = np.unique(mixed, return_index=True, return_inverse=True)
+    lang, h = keys[owner[first]], words.hashes[first]
+
+    def batch(size: int, lang: np.ndarray, parts: list[np.ndarray], n: np.ndarray, texts: pa.Array | None = None) -> pa.RecordBatch:
+        absent = np.zeros(len(n), np.int64)
+        columns = [(lang * np.uint64(4) + np.uint64(size)).view(np.int64), *(p.view(np.int64) for p in parts), *[absent] * (3 - len(parts))]
+        return pa.record_batch([*map(pa.array, columns), pa.nulls(len(n), pa.string()) if texts is None else texts,
+                                pa.array(n.astype(np.int64))], [*KEY, "n"])
+
+    if before is None:
+        yield batch(1, lang, [h], np.bincount(word, minlength=len(h)), _texts(words, first))
+        yield batch(0, keys, [], np.diff(words.first), pa.array(langs, pa.string()))
+    at = np.flatnonzero(piece[1:] == piece[:-1])
+    known = old = np.ones(len(h), bool)
+    if allowed is not None:
+        known = _within(allowed.words, lang, h)
+        old = np.zeros(len(h), bool) if before is None else _within(before.words, lang, h)
+        at = at[known[word[at]] & known[word[at + 1]]]
+    pairs, pair, n = np.unique(word[at] * len(h) + word[at + 1], return_inverse=True, return_counts=True)
+    left, right = np.divmod(pairs, max(len(h), 1))
+    new = np.flatnonzero(~(old[left] & old[right])) if allowed is not None else slice(None)
+    yield batch(2, lang[left[new]], [h[left[new]], h[right[new]]], n[new])
+    if allowed is None:
+        return
+    known = _within(allowed.pairs, lang[left], h[left], h[right])
+    old = np.zeros(len(pairs), bool) if before is None else _within(before.pairs, lang[left], h[left], h[right])
+    # A triple is two known pairs in a row.
+    both = np.flatnonzero((np.diff(at) == 1) & known[pair[1:]] & known[pair[:-1]] & ~(old[pair[1:]] & old[pair[:-1]]))
+    triples, n = np.unique(pair[both] * len(h) + right[pair[both + 1]], return_counts=True)
+    pair, last = np.divmod(triples, max(len(h), 1))
+    yield batch(3, lang[last], [h[left[pair]], h[right[pair]], h[last]], n)
 
 
 def _count(docs: DataFrame, proposed: Proposals | None, counted: Proposals | None) -> DataFrame:
@@ -93,94 +129,32 @@ def _count(docs: DataFrame, proposed: Proposals | None, counted: Proposals | Non
 
     Without ``proposed``, of all words and pairs.  Otherwise of pairs of proposed words and of triples of
     proposed pairs, save those that ``counted`` had proposed already; and, without ``counted``, of all single
-    words, with the number of all words as a row of size 0.
+    words, with the number of all words as a phrase of no words that holds the language's name.
     """
     shared = docs.sparkSession.sparkContext.broadcast([p and p.packed() for p in (proposed, counted)])
 
-    def phrases(lang: np.ndarray, words: Words, allowed: Proposals | None, before: Proposals | None) -> Iterator[np.ndarray]:
-        """Rows (language and size, w1, w2, w3, 1) of the phrases to count."""
-        h = words.hashes
-        owner = np.repeat(np.arange(len(lang)), np.diff(words.first))
-        lang = lang[owner]
-        piece = np.cumsum(words.buffer == 10)[words.starts] + owner
-
-        def rows(size: int, at: np.ndarray) -> np.ndarray:
-            out = np.zeros((len(at), 5), np.uint64)
-            out[:, 0] = lang[at] * np.uint64(4) + np.uint64(size)
-            for i in range(size):
-                out[:, 1 + i] = h[at + i]
-            out[:, 4] = 1
-            return out
-
-        if before is None:
-            yield rows(0, np.arange(len(h)))
-            yield rows(1, np.arange(len(h)))
-        pair = np.flatnonzero(piece[1:] == piece[:-1])
-        if allowed is None:
-            yield rows(2, pair)
-            return
-        known = _within(allowed.words, lang, h)
-        wanted = known[pair] & known[pair + 1]
-        if before is not None:
-            old = _within(before.words, lang, h)
-            wanted &= ~(old[pair] & old[pair + 1])
-        yield rows(2, pair[wanted])
-        known, old = np.zeros(len(h), bool), np.zeros(len(h), bool)
-        known[pair] = _within(allowed.pairs, lang[pair], h[pair], h[pair + 1])
-        if before is not None:
-            old[pair] = _within(before.pairs, lang[pair], h[pair], h[pair + 1])
-        triple = np.flatnonzero(known[1:] & known[:-1] & ~(old[1:] & old[:-1]))
-        yield rows(3, triple)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed, before = map(Proposals.unpacked, shared.value)
-        languages: dict[int, str] = {}
-        names: dict[int, bytes] = {}
-        held: list[np.ndarray] = []
-
-        def flush() -> pa.RecordBatch:
-            rows = _tally(np.concatenate(held)) if held else np.zeros((0, 5), np.uint64)
-            size = (rows[:, 0] & np.uint64(3)).astype(np.int32)
-            langs = [languages[k] for k in (rows[:, 0] >> np.uint64(2)).tolist()]
-            words = [names.get(w) if s == 1 else None for s, w in zip(size.tolist(), rows[:, 1].tolist(), strict=True)]
-            w1, w2, w3, n = (pa.array(c) for c in np.ascontiguousarray(rows[:, 1:].T).view(np.int64))
-            held.clear()
-            names.clear()
-            return pa.record_batch([pa.array(langs, pa.string()), pa.array(size), w1, w2, w3,
-                                    pa.array(words, pa.binary()).cast(pa.string()), n], [*KEY, "n"])
-
         for batch in batches:
-            for part, texts in text_slices(batch):
+            for part, texts in text_slices(batch, most=SLICE_BYTES):
                 langs = [UNKNOWN if x is None else x for x in part.column("lang").to_pylist()]
-                keys = _lang_keys(langs)
-                languages.update(zip(keys.tolist(), langs, strict=True))
                 words = split_words([t.translate(_PLAIN) for t in texts], lower=False)
-                held.extend(map(_tally, phrases(keys, words, allowed, before)))
-                if before is None:
-                    hashes, first = np.unique(words.hashes, return_index=True)
-                    for w, a, b in zip(hashes.tolist(), words.starts[first].tolist(), words.ends[first].tolist(), strict=True):
-                        if w not in names:
-                            names[w] = words.buffer[a:b].tobytes()
-                if sum(map(len, held)) > HELD_ROWS:
-                    held[:] = [_tally(np.concatenate(held))]
-                    if len(held[0]) > HELD_ROWS // 2:
-                        yield flush()
-        yield flush()
+                yield from _slice_counts(langs, words, allowed, before)
 
-    return docs.select("lang", "text").mapInArrow(run, COUNTS).groupBy(*KEY).agg(F.sum("n").alias("n"))
+    # Slices are added up already; another sum before the shuffle would find little to combine.
+    return docs.select("lang", "text").mapInArrow(run, COUNTS).repartition(*KEY).groupBy(*KEY).agg(F.sum("n").alias("n"))
 
 
 def _propose(counts: DataFrame, filter_bits: int) -> Proposals:
     """Bitmaps of the words and pairs in ``counts``; they are built by Spark and reach the driver page by page."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang = _lang_keys(batch.column("lang").to_pylist())
-            size, first, second = (batch.column(c).to_numpy() for c in ("size", "w1", "w2"))
-            bits = _bits(filter_bits, lang, first.view(np.uint64), np.where(size == 2, second, 0).view(np.uint64))
-            yield pa.record_batch([batch.column("size"), pa.array(bits + 1)], ["size", "bit"])
+            kind, first, second = (c.to_numpy().view(np.uint64) for c in batch.columns)
+            yield pa.record_batch([pa.array((kind & np.uint64(3)).astype(np.int32)),
+                                   pa.array(_bits(filter_bits, kind >> np.uint64(2), first, second) + 1)], ["size", "bit"])
 
     found = Proposals.none(filter_bits)
-    pages = counts.where("size in (1, 2)").select("lang", "size", "w1", "w2").mapInArrow(run, "size int, bit long") \
+    pages = counts.where("kind & 3 in (1, 2)").select("kind", "w1", "w2").mapInArrow(run, "size int, bit long") \
         .groupBy("size", F.bitmap_bucket_number("bit").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     for row in pages.collect():
         page, bitmap = np.frombuffer(row["bits"], np.uint8), (found.words, found.pairs)[row["size"] - 1]
@@ -218,8 +192,8 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, filter_bits
     A phrase of a occurrences is cut where its parts, of l and r occurrences, explain it best; n counts all
     words of the language.  Pairs found mostly inside one longer phrase are left out.
     """
-    counts = count_phrases(docs, least, filter_bits=filter_bits)
-    total = counts.where("size = 0").select("lang", F.col("n").alias("words"))
+    counts = count_phrases(docs, least, filter_bits=filter_bits).withColumn("lang", F.shiftright("kind", 2)).withColumn("size", F.expr("kind & 3"))
+    total = counts.where("size = 0").select("lang", F.col("word").alias("name"), F.col("n").alias("words"))
     pairs = counts.where("size = 2").select("lang", "w1", "w2", F.col("n").alias("a"))
     triples = counts.where("size = 3").select("lang", "w1", "w2", "w3", F.col("n").alias("a"))
 
@@ -241,4 +215,4 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, filter_bits
                          F.when(second, F.col("f3")).otherwise(F.col("f23")).alias("r"), F.least("s1", "s2").alias("score"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     best = two.unionByName(three).withColumn("rank", rank).where(F.col("rank") <= most)
-    return best.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("words").alias("n"), "score")
+    return best.join(total, "lang").select(F.col("name").alias("lang"), "rank", "phrase", "a", "l", "r", F.col("words").alias("n"), "score")
