@@ -72,7 +72,7 @@ def direct_collocations(docs, least):
     return sorted(out)
 
 
-@pytest.mark.parametrize("filter_bits", [27, 9])
+@pytest.mark.parametrize("filter_bits", [26, 9])
 def test_phrases_equal_direct_counts(spark, filter_bits):
     draw, words = random.Random(9), ["New", "york", "é", "ÀB", "the", "of", "x-y", "　", "city", "#1", "a"]
     texts = [" ".join(draw.choices(words, weights=range(11, 0, -1), k=draw.randint(0, 40))) + draw.choice([".", "!", "\n", "\t"]) * 2
