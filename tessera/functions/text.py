@@ -1,118 +1,79 @@
-"""Text helpers run inside Arrow-batched pandas UDFs: dictionary segmentation and term hashing.
+"""Text helpers run inside Arrow-batched pandas UDFs: dictionary segmentation.
 
 Segmentation scans a text left to right: the longest dictionary word starting
 at the current position wins; otherwise a maximal run of ASCII letters and
 digits is one token (tag ``m`` if all digits, else ``en``); white space is
 skipped; any other code point is a one-character token tagged ``w``.  The
-dictionary travels to executors once per task inside the UDF closure; its size
-is checked by the caller before it is collected.
+dictionary travels to executors once per task inside the UDF closure.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Mapping
+from typing import TypeVar
+
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TOKEN_TYPE = T.ArrayType(T.StructType([T.StructField("token", T.StringType()), T.StructField("tag", T.StringType())]))
+T_ = TypeVar("T_")
+
+_RUN = re.compile("[0-9A-Za-z]+")
+_WORD_ENDS = ""
+
 
+def prefix_tree(words: Mapping[str, T_]) -> dict:
+    """The words as nested dictionaries by character; the value of a word lies under the empty string."""
+    root: dict = {}
+    for word, value in words.items():
+        node = root
+        for ch in word:
+            node = node.setdefault(ch, {})
+        if word:
+            node[_WORD_ENDS] = value
+    return root
 
-def _is_ascii_alnum(ch: str) -> bool:
-    return ("0" <= ch <= "9") or ("a" <= ch <= "z") or ("A" <= ch <= "Z")
 
+def longest_words(text: str, tree: dict) -> Iterator[tuple[int, int, T_ | None]]:
+    """Cut a text into (start, end, value): the longest word of the tree at each place, else a run or a character.
 
-def segment_text(text: str | None, lexicon: dict[str, str], max_len: int) -> list[tuple[str, str]]:
-    """Longest-match segmentation of one text into (token, tag) pairs."""
-    out: list[tuple[str, str]] = []
-    if not text:
-        return out
+    The tree is followed only as far as it matches, however long its longest word is.  What is no word has no value.
+    """
     i, n = 0, len(text)
     while i < n:
-        hit = None
-        for k in range(min(max_len, n - i), 0, -1):
-            word = text[i:i + k]
-            tag = lexicon.get(word)
-            if tag is not None:
-                hit = (word, tag)
-                break
-        if hit is not None:
-            out.append(hit)
-            i += len(hit[0])
-            continue
-        ch = text[i]
-        if _is_ascii_alnum(ch):
-            j = i + 1
-            while j < n and _is_ascii_alnum(text[j]):
-                j += 1
-            run = text[i:j]
-            out.append((run, "m" if run.isdigit() else "en"))
-            i = j
-        elif ch.isspace():
-            i += 1
-        else:
-            out.append((ch, "w"))
-            i += 1
+        node, j, end, value = tree.get(text[i]), i + 1, i, None
+        while node is not None:
+            if _WORD_ENDS in node:
+                end, value = j, node[_WORD_ENDS]
+            node, j = node.get(text[j]) if j < n else None, j + 1
+        if end == i:
+            run = _RUN.match(text, i)
+            end = run.end() if run else i + 1
+        yield i, end, value
+        i = end
+
+
+def segment_text(text: str | None, tree: dict) -> list[tuple[str, str]]:
+    """Longest-match segmentation of one text into (token, tag) pairs; the tree's values are tags."""
+    out = []
+    for start, end, tag in longest_words(text or "", tree):
+        token = text[start:end]
+        if tag is None:
+            if token.isspace():
+                continue
+            tag = "w" if not _RUN.match(token) else "m" if token.isdigit() else "en"
+        out.append((token, tag))
     return out
 
 
-def make_segmenter(lexicon: dict[str, str]):
-    """A pandas UDF mapping text to an array of (token, tag) structs, using ``lexicon``."""
-    max_len = max((len(w) for w in lexicon), default=1)
-
-    @F.pandas_udf(TOKEN_TYPE)
-    def segment(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"token": t, "tag": g} for t, g in segment_text(x, lexicon, max_len)]
-                          if isinstance(x, str) else [] for x in texts])
-
-    return segment
-
-
-def _fmix(h: int) -> int:
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
-    h ^= h >> 16
-    return h
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """32-bit MurmurHash3 (x86 variant) of ``data`` as a signed int."""
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & 0xFFFFFFFF
-    n = len(data)
-    nblocks = n // 4
-    for b in range(nblocks):
-        k = int.from_bytes(data[4 * b:4 * b + 4], "little")
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
-        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
-    tail = data[4 * nblocks:]
-    k = 0
-    if len(tail) >= 3:
-        k ^= tail[2] << 16
-    if len(tail) >= 2:
-        k ^= tail[1] << 8
-    if len(tail) >= 1:
-        k ^= tail[0]
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-    h ^= n
-    h = _fmix(h)
-    return h - (1 << 32) if h >= (1 << 31) else h
-
-
-def term_bucket(term: str, num_buckets: int = 1 << 20) -> int:
-    """Non-negative remainder of the term's UTF-8 MurmurHash3 (seed 42) modulo ``num_buckets``."""
-    return murmur3_32(term.encode("utf-8"), 42) % num_buckets
-
-
-@F.pandas_udf(T.IntegerType())
-def term_bucket_udf(terms: pd.Series) -> pd.Series:
-    """Hashed bucket (2^20 buckets) of each term; applied to distinct terms only."""
-    return pd.Series([term_bucket(t) if isinstance(t, str) else None for t in terms], dtype="Int32")
+def make_term_finder(terms: Mapping[str, str | None]):
+    """A pandas UDF mapping text to the terms of its dictionary words, in order; words without a term are dropped."""
+    tree = prefix_tree({word: (term,) for word, term in terms.items()})
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def find(texts: pd.Series) -> pd.Series:
+        return pd.Series([[found[0] for _, _, found in longest_words(text, tree) if found and found[0] is not None]
+                          if isinstance(text, str) else [] for text in texts])
+
+    return find

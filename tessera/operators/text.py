@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import make_segmenter, term_bucket_udf
+from tessera.functions.text import make_term_finder
 
 # Part-of-speech tags whose tokens are dropped (function words, names, places,
 # numbers, Latin-script runs, punctuation and the like).
@@ -28,15 +29,6 @@ def doc_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_doc_file", F.col("_metadata.file_path")).withColumn("_doc_row", F.col("_metadata.row_index"))
 
 
-def load_lexicon(lexicon: DataFrame) -> dict[str, str]:
-    """The segmentation dictionary as a word -> tag map; segmentation keeps it in each task."""
-    return {r["word"]: r["tag"] for r in lexicon.select("word", "tag").collect() if r["word"]}
-
-
-def load_stopwords(stopwords: DataFrame) -> list[str]:
-    return sorted({r["word"] for r in stopwords.select("word").collect() if r["word"] is not None})
-
-
 def clean_tokens(tagged: Column, stopwords: Sequence[str], stop_tags: Sequence[str] = STOP_TAGS,
                  stop_tokens: Sequence[str] = STOP_TOKENS, min_len: int = 2) -> Column:
     """Tagged tokens -> cleaned tokens, in order, repeats kept.
@@ -53,11 +45,23 @@ def clean_tokens(tagged: Column, stopwords: Sequence[str], stop_tags: Sequence[s
     return F.filter(long_enough, lambda t: ~F.array_contains(stop, t))
 
 
+def dictionary_terms(lexicon: DataFrame, stopwords: DataFrame) -> dict[str, str | None]:
+    """Each dictionary word and the term it counts as once cleaned, None where cleaning drops it.
+
+    Every token that isn't a dictionary word has a stop tag, so these are all the terms a text can have.
+    The dictionary has a word a row and is held by every task that segments texts.
+    """
+    token = F.array(F.struct(F.col("word").alias("token"), "tag"))
+    terms = lexicon.filter("word != ''").select("word", F.get(clean_tokens(token, []), 0).alias("term"))
+    stop = stopwords.select(F.col("word").alias("term"), F.lit(True).alias("_stop")).distinct()
+    kept = terms.join(stop, "term", "left").select("word", F.when(F.col("_stop").isNull(), F.col("term")).alias("term"))
+    return dict(map(tuple, kept.collect()))
+
+
 def corpus_tokens(posts: DataFrame, lexicon: DataFrame, stopwords: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``tokens``: the cleaned dictionary words of each row's text (empty for null text)."""
-    segment = make_segmenter(load_lexicon(lexicon))
-    words = load_stopwords(stopwords)
-    return posts.withColumn("tokens", clean_tokens(segment(F.col(text_col)), words))
+    find = make_term_finder(dictionary_terms(lexicon, stopwords))
+    return posts.withColumn("tokens", find(F.col(text_col)))
 
 
 def term_counts(docs: DataFrame, keys: Sequence[str], tokens: str = "tokens") -> DataFrame:
@@ -71,13 +75,15 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
-def hashed_counts(tf: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys..., bucket, tf): counts per 2^20 MurmurHash3 bucket; terms sharing a bucket add up.
+def hashed_counts(tf: DataFrame, keys: Sequence[str], buckets: int = 1 << 20) -> DataFrame:
+    """(keys..., bucket, tf): counts per hashed bucket; terms sharing a bucket add up.
 
-    Buckets are computed once per distinct term, then joined back to the counts.
+    Buckets are those of Spark's hashed term vectors, computed once per distinct term.
     """
-    buckets = tf.select("term").distinct().withColumn("bucket", term_bucket_udf(F.col("term")))
-    return tf.join(buckets, "term").groupBy(*keys, "bucket").agg(F.sum("tf").alias("tf"))
+    words = tf.select("term").distinct().withColumn("_one", F.array("term"))
+    vectors = HashingTF(numFeatures=buckets, inputCol="_one", outputCol="_vector").transform(words)
+    found = vectors.select("term", F.get(F.unwrap_udt("_vector").getField("indices"), 0).alias("bucket"))
+    return tf.join(found, "term").groupBy(*keys, "bucket").agg(F.sum("tf").alias("tf"))
 
 
 def smoothed_idf(doc_freq: Column, n_docs: Column, min_doc_freq: int = 10) -> Column:

@@ -1,9 +1,13 @@
+import random
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import murmur3_32, segment_text, term_bucket
+from tessera.functions.text import prefix_tree, segment_text
 from tessera.operators.sampling import bootstrap_counts, dense_index, exact_median, ordered_index, sample_flags
-from tessera.operators.text import clean_tokens
+from tessera.operators.text import clean_tokens, corpus_tokens, hashed_counts
 
 
 def test_exact_sample_size_and_partition_independence(spark):
@@ -36,10 +40,10 @@ def test_exact_median(spark):
 
 def test_segmentation_prefers_longest_dictionary_word():
     # Made-up dictionary words for the test.
-    lexicon = {"ab": "n", "abc": "v", "c": "n"}
-    tokens = segment_text("abcab x9 !", lexicon, 3)
+    lexicon = prefix_tree({"ab": "n", "abc": "v", "c": "n"})
+    tokens = segment_text("abcab x9 !", lexicon)
     assert tokens == [("abc", "v"), ("ab", "n"), ("x9", "en"), ("!", "w")]
-    assert segment_text("12 ab", lexicon, 3)[0] == ("12", "m")
+    assert segment_text("12 ab", lexicon)[0] == ("12", "m")
 
 
 def test_token_cleaning(spark):
@@ -49,14 +53,38 @@ def test_token_cleaning(spark):
     assert out == ["ab", "Cd"]
 
 
-def test_murmur3_matches_known_values():
-    assert murmur3_32(b"hello", 0) & 0xFFFFFFFF == 0x248BFA47
-    assert murmur3_32(b"", 0) == 0
-    assert 0 <= term_bucket("abc") < (1 << 20)
+def test_segmentation_equals_trying_every_length():
+    def direct(text, lexicon):
+        out, i = [], 0
+        while i < len(text):
+            word = next((text[i:j] for j in range(len(text), i, -1) if text[i:j] in lexicon), None)
+            run = re.match("[0-9A-Za-z]+", text[i:])
+            token = word or (run[0] if run else text[i])
+            if word or not token.isspace():
+                out.append((token, lexicon[word] if word else ("m" if run[0].isdigit() else "en") if run else "w"))
+            i += len(token)
+        return out
+
+    draw = random.Random(4)
+    for _ in range(300):
+        lexicon = {"".join(draw.choices("数据a1", k=draw.randint(1, 5))): draw.choice("nv") for _ in range(8)}
+        text = "".join(draw.choices("数据a1b !", k=draw.randint(0, 30)))
+        assert segment_text(text, prefix_tree(lexicon)) == direct(text, lexicon)
+
+
+def test_corpus_tokens_are_cleaned_dictionary_words(spark):
+    lexicon = spark.createDataFrame([("数据", "n"), ("数据库", "n"), ("的", "u"), ("分析9", "v"), ("停用", "n"), ("", "n")], "word string, tag string")
+    stop = spark.createDataFrame([("停用",), ("停用",), ("库",)], "word string")
+    posts = spark.createDataFrame([("数据库的数据 x 7 停用分析9！",), (None,), ("",)], "text string")
+    found = [r["tokens"] for r in corpus_tokens(posts, lexicon, stop).collect()]
+    assert found == [["数据库", "数据", "分析"], [], []]
 
 
-def test_murmur3_agrees_with_spark_hashing(spark):
+def test_hashed_counts_equal_term_vectors(spark):
     from pyspark.ml.feature import HashingTF
-    h = HashingTF(numFeatures=1 << 20)
-    for term in ["hello", "abcd", "a", "数据", "ab"]:
-        assert term_bucket(term) == h.indexOf(term)
+    rows = [(d, t, n) for d in (1, 2) for n, t in enumerate(["hello", "abcd", "a", "数据", "ab", "b", "c", "d"], start=1)]
+    tf = spark.createDataFrame(rows, "doc int, term string, tf long")
+    expected = Counter()
+    for doc, term, n in rows:
+        expected[doc, HashingTF(numFeatures=4).indexOf(term)] += n
+    assert {(r["doc"], r["bucket"]): r["tf"] for r in hashed_counts(tf, ["doc"], buckets=4).collect()} == expected
