@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -86,6 +86,12 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return key
 
 
+def set_keys(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A hash of each text's whole set."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
+    return mix((sums[begin[1:]] - sums[begin[:-1]]) ^ np.diff(begin).astype(np.uint64)).view(np.int64)
+
+
 def _sketch(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, node (a hash of the set; null without shingles) and the band keys of each text."""
     names = ["doc_id", "n_shingles", "node", "bands"]
@@ -95,11 +101,9 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
             for rows, texts in text_slices(batch):
                 shingles, begin = shingle_sets(split_words(texts), size)
                 n = np.diff(begin)
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
-                node = mix((sums[begin[1:]] - sums[begin[:-1]]) ^ n.astype(np.uint64)).view(np.int64)
                 keys = band_keys(signatures(shingles, begin)).view(np.int64)
                 offsets = pa.array(np.arange(len(n) + 1) * BANDS, pa.int32())
-                yield pa.record_batch([rows.column(0), pa.array(n), pa.array(node, mask=n == 0),
+                yield pa.record_batch([rows.column(0), pa.array(n), pa.array(set_keys(shingles, begin), mask=n == 0),
                                        pa.ListArray.from_arrays(offsets, pa.array(keys.reshape(-1)))], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -107,15 +111,15 @@ def _sketch(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, size: int) -> DataFrame:
-    """node and its shingles for rows of node and text."""
+    """node and its shingles for each text; the node is found anew, as rows that share a doc_id may differ in text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, own in text_slices(batch):
+            for _, own in text_slices(batch):
                 shingles, begin = shingle_sets(split_words(own), size)
                 values = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(shingles.view(np.int64)))
-                yield pa.record_batch([rows.column(0), values], ["node", "shingles"])
+                yield pa.record_batch([pa.array(set_keys(shingles, begin)), values], ["node", "shingles"])
 
-    return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
+    return texts.select("text").mapInArrow(run, "node long, shingles array<long>")
 
 
 def _with_centre(spokes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,19 +145,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _differences(spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The first differences of each node from its centre, one a row, with their position.
 
-    Shingles that only the node has come first: few others share them.  Let d(x) be the differences of x
-    from the centre.  Similar x and y differ in at most (|x| + |y|) * (100 - percent) / (100 + percent)
-    shingles, which is at most |x| * (100 - percent) / percent; the first difference that they share has no
-    more than that many before it.
+    Those that the fewest nodes of the centre share come first.  Let d(x) be the differences of x from the
+    centre.  Similar x and y differ in at most (|x| + |y|) * (100 - percent) / (100 + percent) shingles, which is
+    at most |x| * (100 - percent) / percent; the first difference that they share has no more than that many
+    before it.  What all nodes lack or add alike comes last, where it makes no pairs.
     """
-    own, lost = F.array_except("_x", "_c"), F.array_except("_c", "_x")
     found = (_with_centre(spokes, sets)
              .select("centre", "node", "group", F.size("_x").alias("n"), F.size("_c").alias("_n"),
-                     F.concat(F.sort_array(own), F.sort_array(lost)).alias("_d"))
+                     F.concat(F.array_except("_x", "_c"), F.array_except("_c", "_x")).alias("_d"))
              .withColumn("size", F.size("_d"))
              .withColumn("linked", (100 + percent) * F.col("size") <= (100 - percent) * (F.col("n") + F.col("_n"))))
-    first = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
-    return found.select("centre", "node", "group", "n", "size", "linked", F.posexplode(F.slice("_d", F.lit(1), first)).alias("place", "shingle"))
+    each = found.select("centre", "node", "group", "n", "size", "linked", F.explode("_d").alias("shingle"))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("centre", "shingle"))
+    place = F.row_number().over(Window.partitionBy("centre", "node").orderBy("_shared", "shingle")) - 1
+    return (each.withColumn("_shared", shared).withColumn("place", place)
+            .where((F.col("place") <= F.floor(F.col("n") * (100 - percent) / percent)) & (F.col("_shared") > 1)).drop("_shared"))
 
 
 def _remaining_pairs(differences: DataFrame, percent: int) -> DataFrame:
@@ -188,11 +194,11 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 80) -> DataFr
 
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("_of")).where("_of > 1")
     buckets = store(members.join(shared, "key").select("key", "node", "n", "doc_id", "_of"), "buckets")
-    wanted = buckets.select("node", "doc_id").distinct()
+    wanted = buckets.select("doc_id").distinct()
     sets = store(_sets(docs.select("doc_id", "text").join(wanted, "doc_id"), size).dropDuplicates(["node"]), "shingle-sets")
 
-    met = buckets.groupBy("node").agg(F.sum("_of").alias("_met"))
-    centres = (buckets.join(met, "node").groupBy("key").agg(F.max(F.struct("_met", "node", "n")).alias("_c"))
+    met = F.sum("_of").over(Window.partitionBy("node"))
+    centres = (buckets.withColumn("_met", met).groupBy("key").agg(F.max(F.struct("_met", "node", "n")).alias("_c"))
                .select("key", F.col("_c.node").alias("centre"), F.col("_c.n").alias("_n")))
     spokes = store(buckets.join(centres, "key").select("key", "node", "n", "centre", "_n"), "spokes")
 

@@ -126,6 +126,13 @@ def test_texts_that_differ_in_one_word_of_forty_both_stay(spark):
     assert drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count() == 2
 
 
+def test_rows_that_share_an_id_are_compared_by_their_own_text(spark):
+    one, two = ([f"{kind}{i}" for i in range(60)] for kind in "ab")
+    rows = [(1, " ".join(one)), (1, " ".join(two)), (2, " ".join([*one[:-1], "x"])), (3, " ".join([*two[:-1], "x"])), (4, "alone")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_near_duplicates_far_from_the_centre_keep_their_links(spark):
     draw = random.Random(3)
     texts = [[f"w{i}" for i in range(120)]]
