@@ -14,14 +14,16 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.models.kernels import Kernel, decisions, feature_map, fit_machines, landmark_rows, with_features
-from tessera.models.networks import column_moments, fit_classifier, predict_classifier
+from tessera.models.networks import column_moments, fit_classifier, load_network, predict_classifier, save_network
 from tessera.operators import sampling, stats
 from tessera.plans.deals import HOLDOUT_ROWS, SEED, deals
 from tessera.session import cut_lineage, path_exists, state_path
@@ -32,6 +34,7 @@ STAGE_FEATURES = ("deal_type", "days_in_01", "days_in_02", "days_in_03", "days_i
                   "days_in_04b", "days_in_05", "days_in_current_stage", "primary_competitor")
 STATUSES = ("Lost", "Won", "Withdrawn")
 BOOTSTRAP_ROWS = 300000
+NEW_SINCE = "2015-01-01 00:00:00"
 LATENT_ATTRIBUTES = ("primary_competitor", "deal_type", "product_line_name", "service_line", "business_group",
                      "industry_segment", "industry_vertical")
 
@@ -138,7 +141,9 @@ def deal_won_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- stage-duration models -----------------------------------------------------------------
 
-def _mlp(train: DataFrame, hidden: int, max_iter: int, seed: int = SEED, tol: float = 1e-6):
+def _stage_network(train: DataFrame, hidden: int, max_iter: int, seed: int = SEED,
+                   tol: float = 1e-6) -> tuple[PipelineModel, list[str]]:
+    """A fitted network on the stage features, and the statuses behind its class numbers."""
     labels = StringIndexer(inputCol="status", outputCol="_y", stringOrderType="alphabetAsc").fit(train)
     assembled = VectorAssembler(inputCols=list(STAGE_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True) \
@@ -146,25 +151,51 @@ def _mlp(train: DataFrame, hidden: int, max_iter: int, seed: int = SEED, tol: fl
     data = scaler.transform(assembled.transform(labels.transform(train)))
     model = MultilayerPerceptronClassifier(featuresCol="_x", labelCol="_y", layers=[len(STAGE_FEATURES), hidden,
                                            len(labels.labels)], maxIter=max_iter, seed=seed, tol=tol).fit(data)
-
-    def score(df: DataFrame) -> DataFrame:
-        out = model.transform(scaler.transform(assembled.transform(labels.transform(df))))
-        names = F.array(*[F.lit(x) for x in labels.labels])
-        return out.withColumn("predicted", F.get(names, F.col("prediction").cast("int")))
-    return score
+    return PipelineModel([assembled, scaler, model]), labels.labels
 
 
 def deal_stage_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-unit cross-entropy network on stage features; test and training accuracy."""
     frame = cut_lineage(_split(stage_frame(spark, data_dir)))
-    score = _mlp(frame.filter("train"), 30, 1000)
-    scored = score(frame)
+    model, labels = _stage_network(frame.filter("train"), 30, 1000)
+    scored = model.transform(frame).withColumn("predicted", F.get(F.array(*map(F.lit, labels)), F.col("prediction").cast("int")))
     hit = F.col("status") == F.col("predicted")
     return scored.agg(F.count_if("train").cast("long").alias("train_rows"), F.count_if("test").cast("long").alias("test_rows"),
                       (F.count_if(F.col("test") & hit) / F.count_if("test")).alias("accuracy"),
                       (F.count_if(F.col("train") & hit) / F.count_if("train")).alias("train_accuracy"))
 
 
+def forecast_new_deals(spark: SparkSession, data_dir: str, since: str = NEW_SINCE) -> DataFrame:
+    """Probability that each deal created at or after ``since`` is won, by two networks trained on the older deals.
+
+    One knows the deal's categories, the other its days per sales stage.  A probability is null where a
+    category that its network uses is missing.  Both networks are kept with the other models.
+    """
+    age = cut_lineage(deals(spark, data_dir).select(
+        "opp_id", "status", (F.col("created_at") >= F.lit(since).cast("timestamp_ntz")).alias("new")))
+    side = age.select("opp_id", "new")
+    categories = cut_lineage(category_frame(spark, data_dir).join(side, "opp_id"))
+    stages = cut_lineage(stage_frame(spark, data_dir).join(side, "opp_id"))
+    path = state_path(spark, "models/new_deals", os.path.abspath(data_dir), since)
+
+    save_network(spark, fit_classifier(categories.where("NOT new"), CATEGORY_FEATURES, "status", hidden=10, decay=0.1,
+                                       max_iter=10000), f"{path}-categories")
+    network = load_network(spark, f"{path}-categories")
+    by_category = predict_classifier(network, categories.where("new")).select(
+        "opp_id", _share_of("Won", F.col("probability"), network.classes).alias("won_by_category"))
+
+    fitted, statuses = _stage_network(stages.where("NOT new"), 30, 1000)
+    fitted.write().overwrite().save(f"{path}-stages")
+    by_stages = PipelineModel.load(f"{path}-stages").transform(stages.where("new")).select(
+        "opp_id", _share_of("Won", vector_to_array("probability"), statuses).alias("won_by_stages"))
+    return age.where("new").select("opp_id", "status").join(by_category, "opp_id", "left").join(by_stages, "opp_id", "left")
+
+
+def _share_of(status: str, probabilities: Column, statuses: list[str]) -> Column:
+    """The probability of one status, 0 if the network never met it."""
+    return F.get(probabilities, statuses.index(status)) if status in statuses else F.lit(0.0)
+
+
 def deal_stage_bootstrap_network(spark: SparkSession, data_dir: str, n: int = BOOTSTRAP_ROWS) -> DataFrame:
     """The stage network trained on 300,000 rows drawn with replacement from the training deals."""
     frame = cut_lineage(_split(stage_frame(spark, data_dir)))

@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.clustering import LDA, DistributedLDAModel, KMeans
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators import text as tx
 from tessera.operators.sampling import ordered_index
-from tessera.session import cut_lineage, state_path, table
+from tessera.session import cut_lineage, path_exists, state_path, table
 
 DOC_KEYS = ("_doc_file", "_doc_row", "post_id")
 MIN_DOC_FREQ = 10
@@ -87,46 +88,54 @@ def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- vector models -------------------------------------------------------------------
 
-def _weighted_vectors(spark: SparkSession, data_dir: str):
-    """TF-IDF vectors of every post row (Spark ML count vectors weighted by IDF with minDocFreq 10).
+def _weighted_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Sparse TF-IDF vectors of all post rows, and the terms behind their positions (term_index, term).
 
-    Also returns the vocabulary (term_index, term) and the sparse weights
-    (document keys, term_index, weight) of non-zero entries, built from token
-    counts joined to the fitted IDF values, so later steps never expand a
-    vector to the vocabulary's length.
+    Vectors have a place for every term that has a weight in some post.  ``weighted`` tells posts with any
+    weight from those without.  Terms are numbered, joined and gathered into vectors by Spark: the struct
+    that a vector is stored as is written to a table, which is then read as vectors.  Both tables are kept,
+    so that every later job of the application finds them.
     """
-    corpus = _corpus(spark, data_dir)
-    terms = corpus.select(F.explode("tokens")).distinct().count()
-    cv = CountVectorizer(inputCol="tokens", outputCol="_counts", minDF=1.0, vocabSize=max(terms, 1)).fit(corpus)
-    counted = cv.transform(corpus)
-    idf = IDF(inputCol="_counts", outputCol="features", minDocFreq=MIN_DOC_FREQ).fit(counted)
-    vectors = cut_lineage(idf.transform(counted).select(*DOC_KEYS, "features"))
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
-    idf_values = spark.createDataFrame([(i, float(v)) for i, v in enumerate(idf.idf.toArray())],
-                                       "term_index int, idf double")
-    sparse = _tf(corpus).join(vocab, "term").join(idf_values, "term_index") \
-        .select(*DOC_KEYS, "term_index", (F.col("tf") * F.col("idf")).alias("weight")) \
-        .filter(F.col("weight") != 0)
-    return vectors, vocab, sparse
-
-
-def _fit_topics(spark: SparkSession, data_dir: str):
-    vectors, vocab, sparse = _weighted_vectors(spark, data_dir)
-    lda = LDA(k=TOPICS, maxIter=TOPIC_ITERS, optimizer="em", seed=SEED, featuresCol="features",
-              topicDistributionCol="topics", checkpointInterval=10)
-    model = lda.fit(vectors)
-    model.write().overwrite().save(state_path(spark, "models/post_topics", os.path.abspath(data_dir)))
-    return model, vectors, vocab, sparse
+    path = state_path(spark, "tables/post_vectors", os.path.abspath(data_dir))
+    if not path_exists(spark, f"{path}/vectors/_SUCCESS"):
+        posts = tx.doc_key(table(spark, data_dir, "posts"))
+        found = tx.corpus_tokens(posts, table(spark, data_dir, "lexicon"), table(spark, data_dir, "stopwords"))
+        corpus = cut_lineage(found.select(*DOC_KEYS, "date", "tokens"))
+        weights = cut_lineage(_tf_idf(corpus).where("weight > 0").select(*DOC_KEYS, "term", "weight"))
+        ordered_index(weights.select("term").distinct(), "term", "term_index") \
+            .select(F.col("term_index").cast("int"), "term").write.mode("overwrite").parquet(f"{path}/terms")
+        terms = spark.read.parquet(f"{path}/terms")
+        entries = weights.join(terms, "term").groupBy(*DOC_KEYS).agg(
+            F.array_sort(F.collect_list(F.struct("term_index", "weight"))).alias("entries"))
+        entry = F.coalesce("entries", F.array().cast("array<struct<term_index:int,weight:double>>"))
+        vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(terms.count()).alias("size"),
+                          entry.getField("term_index").alias("indices"), entry.getField("weight").alias("values"))
+        corpus.select(*DOC_KEYS, "date").join(entries, list(DOC_KEYS), "left") \
+            .select("post_id", "date", F.col("entries").isNotNull().alias("weighted"), vector.alias("features")) \
+            .write.mode("overwrite").parquet(f"{path}/vectors")
+    schema = StructType().add("post_id", "string").add("date", "string").add("weighted", "boolean").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(f"{path}/vectors"), spark.read.parquet(f"{path}/terms")
+
+
+def _topic_model(spark: SparkSession, data_dir: str) -> tuple[DistributedLDAModel, DataFrame, DataFrame]:
+    """The topic model of all posts, fitted by the first job that asks for it, with the vectors and terms."""
+    vectors, terms = _weighted_vectors(spark, data_dir)
+    path = state_path(spark, "models/post_topics", os.path.abspath(data_dir))
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        lda = LDA(k=TOPICS, maxIter=TOPIC_ITERS, optimizer="em", seed=SEED, featuresCol="features",
+                  topicDistributionCol="topics", checkpointInterval=10)
+        lda.fit(vectors).write().overwrite().save(path)
+    return DistributedLDAModel.load(path), vectors, terms
 
 
 def post_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty topics' hundred most probable terms; written as text with header term, weight, topic."""
-    model, _, vocab, _ = _fit_topics(spark, data_dir)
+    model, _, names = _topic_model(spark, data_dir)
     topics = model.describeTopics(TOPIC_TERMS)
     terms = topics.select((F.col("topic") + 1).cast("int").alias("topic"),
                           F.inline(F.arrays_zip(F.col("termIndices").alias("term_index"),
                                                 F.col("termWeights").alias("weight"))))
-    out = cut_lineage(terms.join(F.broadcast(vocab), "term_index").select("topic", "term", "weight"))
+    out = cut_lineage(terms.join(names, "term_index").select("topic", "term", "weight"))
     out.select("term", "weight", "topic").coalesce(1).write.mode("overwrite").option("header", "true") \
         .csv(state_path(spark, "reports/post_topic_terms", os.path.abspath(data_dir)))
     return out
@@ -134,43 +143,60 @@ def post_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training log likelihood of the topic model divided by the number of post rows."""
-    model, vectors, _, _ = _fit_topics(spark, data_dir)
+    model, vectors, _ = _topic_model(spark, data_dir)
     docs = vectors.agg(F.count(F.lit(1)).alias("docs"))
     ll = float(model.trainingLogLikelihood())
     return docs.select(F.col("docs").cast("long"), (F.lit(ll) / F.col("docs")).alias("avg_log_likelihood"))
 
 
+def _mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """post_id, date and topic mixture of every post row with a positive weight."""
+    model, vectors, _ = _topic_model(spark, data_dir)
+    return model.transform(vectors.where("weighted")).select("post_id", "date", vector_to_array("topics").alias("mixture"))
+
+
 def document_topics(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Each post row's five strongest topics (1-based) and weights, for rows with a positive weight."""
-    model, vectors, _, sparse = _fit_topics(spark, data_dir)
-    positive = sparse.filter(F.col("weight") > 0).select(*DOC_KEYS).distinct()
-    weighted = vectors.join(positive, list(DOC_KEYS), "left_semi")
-    mix = model.transform(weighted).select("post_id", vector_to_array("topics").alias("_m"))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("_m") - 1),
-                        lambda i: F.struct((-F.get("_m", i)).alias("neg"), (i + 1).alias("topic")))
+    pairs = F.transform("mixture", lambda w, i: F.struct((-w).alias("neg"), (i + 1).alias("topic")))
     top = F.slice(F.array_sort(pairs), 1, n)
-    return mix.select("post_id", F.transform(top, lambda e: e.getField("topic").cast("int")).alias("topics"),
-                      F.transform(top, lambda e: -e.getField("neg")).alias("weights"))
+    return _mixtures(spark, data_dir).select(
+        "post_id", F.transform(top, lambda e: e.getField("topic").cast("int")).alias("topics"),
+        F.transform(top, lambda e: -e.getField("neg")).alias("weights"))
+
+
+def topics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's share of every month's posts: the mean of its weight in the posts' topic mixtures.
+
+    Posts count if they have a positive weight and a date that reads as ``yyyy-MM-dd HH:mm:ss``; a month
+    without such a post has no row.
+    """
+    written = F.when(F.col("date").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), F.col("date").try_cast("timestamp_ntz"))
+    dated = _mixtures(spark, data_dir).withColumn("month", F.trunc(written, "month")).where("month IS NOT NULL")
+    months = dated.groupBy("month").agg(F.count(F.lit(1)).alias("posts"), *[
+        F.avg(F.get("mixture", i)).alias(f"_{i}") for i in range(TOPICS)])
+    return months.select("month", "posts", F.posexplode(F.array(*[f"_{i}" for i in range(TOPICS)])).alias("topic", "share")) \
+        .select("month", (F.col("topic") + 1).alias("topic"), "posts", "share")
 
 
 def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five k-means clusters of TF-IDF vectors: each post row's cluster and squared distance to its centre.
 
-    The distance is ||x||^2 - 2 x.c + ||c||^2, with x.c summed over the row's
-    non-zero weights joined to the centre coordinates (at most k x vocabulary rows).
+    The distance is ||x||^2 - 2 x.c + ||c||^2, with x.c summed over the row's own weights, which are
+    joined to the coordinates of the saved centres.
     """
-    vectors, _, sparse = _weighted_vectors(spark, data_dir)
+    vectors, _ = _weighted_vectors(spark, data_dir)
     km = KMeans(k=CLUSTERS, maxIter=CLUSTER_ITERS, seed=SEED, featuresCol="features", predictionCol="cluster",
                 initMode="k-means||", distanceMeasure="euclidean").fit(vectors)
-    assigned = km.transform(vectors).select(*DOC_KEYS, F.col("cluster").cast("int"))
-    centres = km.clusterCenters()
-    rows = [(ci, j, float(v)) for ci, c in enumerate(centres) for j, v in enumerate(c) if v != 0.0]
-    centre_df = spark.createDataFrame(rows, "cluster int, term_index int, c double")
-    norms = spark.createDataFrame([(ci, float((c * c).sum())) for ci, c in enumerate(centres)], "cluster int, cc double")
-    nz = sparse.join(assigned, list(DOC_KEYS))
-    dots = nz.join(centre_df, ["cluster", "term_index"], "left").groupBy(*DOC_KEYS, "cluster").agg(
-        F.sum(F.col("weight") * F.col("weight")).alias("xx"),
-        F.sum(F.col("weight") * F.coalesce("c", F.lit(0.0))).alias("xc"))
-    base = assigned.join(dots, list(DOC_KEYS) + ["cluster"], "left").join(F.broadcast(norms), "cluster")
-    cost = F.greatest(F.coalesce("xx", F.lit(0.0)) - 2 * F.coalesce("xc", F.lit(0.0)) + F.col("cc"), F.lit(0.0))
-    return base.select("post_id", "cluster", cost.alias("cost"))
+    path = state_path(spark, "models/post_clusters", os.path.abspath(data_dir))
+    km.write().overwrite().save(path)
+    centres = spark.read.parquet(f"{path}/data").select(
+        F.col("clusterIdx").alias("cluster"), F.posexplode(vector_to_array("clusterCenter")).alias("term_index", "c")).where("c != 0")
+    norms = centres.groupBy("cluster").agg(F.sum(F.col("c") * F.col("c")).alias("cc"))
+    assigned = cut_lineage(km.transform(vectors).select(
+        F.monotonically_increasing_id().alias("row"), "post_id", F.col("cluster").cast("int"), F.unwrap_udt("features").alias("x")))
+    entries = assigned.select("row", "cluster", F.inline(F.arrays_zip(
+        F.col("x.indices").alias("term_index"), F.col("x.values").alias("weight"))))
+    dots = entries.join(centres, ["cluster", "term_index"], "left").groupBy("row").agg(
+        F.sum(F.col("weight") * (F.col("weight") - 2 * F.coalesce("c", F.lit(0.0)))).alias("own"))
+    cost = F.greatest(F.coalesce("own", F.lit(0.0)) + F.coalesce("cc", F.lit(0.0)), F.lit(0.0))
+    return assigned.join(dots, "row", "left").join(norms, "cluster", "left").select("post_id", "cluster", cost.alias("cost"))
