@@ -5,9 +5,13 @@ them in the training texts.  A byte not seen in a context escapes to the next sh
 offered by the longer context are excluded there.  With T counts and D different bytes left in a
 context, a byte of count n gets (2 n - 1) / 2 T and the escape D / 2 T.
 
-A text is its lower-case words with one blank between them and a line feed at its end.  The trie is a
-table that grows with the corpus and is never held in one place: documents are dealt to parts of
-``PART_BYTES``, each part asks for the strings and words that occur in it, and gets their values back.
+A text is its lower-case words with one blank between them and a line feed at its end.  The trie
+grows with the corpus and is never held in one place: documents are dealt to parts of ``PART_BYTES``, each
+part asks for the strings and words that occur in it, and gets their values back.
+
+Contexts of up to two bytes have at most 2**24 strings and are solved as a table.  All longer contexts that
+end in the same three bytes lie in one bucket, so that a bucket solves its longer contexts in one pass.
+Parts and buckets send each other sorted keys as packed blocks, which take a few bytes a string.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +29,13 @@ from tessera.llm.store import store
 from tessera.llm.words import split_words, text_slices
 
 ORDER = 6
+SHORT_ORDER = 2
+SPREAD = 16
 PART_BYTES = 32 << 20
 MERGE_ROWS = 3_000_000
 WORD_BIT = np.uint64(1 << 63)
 END_WORD = WORD_BIT
+SHORT_COLUMNS = {"s": "long", "n": "long", "t": "long", "d": "long", "shorter": "double"}
 _PAD = b"\n" * ORDER
 
 
@@ -63,15 +72,67 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key[head], np.add.reduceat(count, head)
 
 
-def _count(dealt: DataFrame) -> DataFrame:
-    """part, key and n: how often each string and word of a part occurs in its training texts (0: only elsewhere)."""
+def _pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit values byte by byte: all lowest bytes first, all highest last."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes(), 3)
+
+
+def _unpack(block: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(block: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(block, np.uint64), dtype=np.uint64)
+
+
+def _pack_costs(values: np.ndarray) -> tuple[bytes, bytes]:
+    """The different values, and each one's place among them: few costs differ."""
+    kinds, place = np.unique(values, return_inverse=True)
+    return _pack(kinds), _pack(place.astype(np.int64))
+
+
+def _short_bucket(context: Column, spread: Column | int, buckets: int) -> Column:
+    return F.pmod(F.shiftright(context * 2654435761, 16) + spread, F.lit(buckets)).cast("int")
+
+
+def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each string, by the three bytes before its last, or word."""
+    context, third = keys >> np.uint64(8) & np.uint64(0xFFFF), keys >> np.uint64(24) & np.uint64(SPREAD - 1)
+    strings = (context * np.uint64(2654435761) >> np.uint64(16)) + third
+    return (np.where(keys & WORD_BIT, keys >> np.uint64(8), strings) % np.uint64(buckets)).astype(np.int32)
+
+
+def _count(dealt: DataFrame, buckets: int) -> DataFrame:
+    """How often the strings and words of a part occur in its training texts (0: only elsewhere).
+
+    A row with a bucket holds a part's keys of that bucket and their counts, packed; a row without one holds
+    the count of one string of ``SHORT_ORDER`` + 1 bytes.
+    """
+    schema = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
+                        ("key", pa.int64()), ("n", pa.int64())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, keys, counts = None, [], []
 
-        def result() -> pa.RecordBatch:
+        def result() -> Iterator[pa.RecordBatch]:
             key, count = _merged(keys, counts)
-            return pa.record_batch([pa.repeat(pa.scalar(part, pa.int32()), len(key)), pa.array(key.view(np.int64)),
-                                    pa.array(count)], ["part", "key", "n"])
+            of = _buckets(key, buckets)
+            order = np.argsort(of, kind="stable")
+            cuts = np.flatnonzero(np.diff(of[order], prepend=-1, append=-1))
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                at = order[a:b]
+                yield pa.RecordBatch.from_pylist([{"part": part, "bucket": of[at[0]], "keys": _pack_keys(key[at]),
+                                                   "counts": _pack(count[at])}], schema)
+            strings = (key & WORD_BIT) == 0
+            short, count = _merged([key[strings] & np.uint64((1 << 8 * (SHORT_ORDER + 1)) - 1)], [count[strings]])
+            none = [pa.nulls(len(short), schema.field(name).type) for name in ("bucket", "keys", "counts")]
+            yield pa.record_batch([pa.repeat(pa.scalar(part, pa.int32()), len(short)), *none, pa.array(short.view(np.int64)),
+                                   pa.array(count)], schema=schema)
 
         for batch in batches:
             for rows, texts in text_slices(batch):
@@ -80,9 +141,9 @@ def _count(dealt: DataFrame) -> DataFrame:
                 normal = _normal(texts)
                 for own in np.unique(parts):
                     if part is not None and own != part:
-                        yield result()
+                        yield from result()
                         keys, counts = [], []
-                    part = own
+                    part = int(own)
                     at = np.flatnonzero(parts == own)
                     chosen = [normal[i] for i in at]
                     for found, owner in (_strings(chosen), _words(chosen), (np.full(len(at), END_WORD), np.arange(len(at)))):
@@ -99,21 +160,22 @@ def _count(dealt: DataFrame) -> DataFrame:
                         key, count = _merged(keys, counts)
                         keys, counts = [key], [count]
         if keys:
-            yield result()
+            yield from result()
 
-    return dealt.mapInArrow(run, "part int, key long, n long")
+    return dealt.mapInArrow(run, "part int, bucket int, keys binary, counts binary, key long, n long")
 
 
-def string_costs(totals: DataFrame) -> DataFrame:
-    """log10 probability of the last byte of each string after the others: key, n (training count) -> key, value.
+def short_contexts(totals: DataFrame) -> DataFrame:
+    """Contexts of ``SHORT_ORDER`` bytes, from the training count n of each string (key) one byte longer.
 
-    Orders build on each other: ``shorter`` is what a string costs once its own context has escaped.  No
-    context has more than 256 strings, and no string extends to more than 256, so no key is large.
+    Returns per string s: n, the count t and number of different bytes d of its context, and ``shorter``: the
+    log10 probability of its last byte once that context has escaped.  Orders build on each other.  No context
+    has more than 256 strings, and no string extends to more than 256, so no key is large.
     """
     seen, rows = F.col("n") > 0, None
-    for order in range(ORDER + 1):
+    for order in range(SHORT_ORDER + 1):
         shared = F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        own = totals.groupBy(shared.alias("s")).agg(F.sum("n").alias("n")) if order < ORDER else totals.select(F.col("key").alias("s"), "n")
+        own = totals.groupBy(shared.alias("s")).agg(F.sum("n").alias("n"))
         context = Window.partitionBy(F.shiftright("s", 8))
         counts = {"t": F.sum("n").over(context), "d": F.count_if(seen).over(context)}
         if rows is None:
@@ -126,9 +188,85 @@ def string_costs(totals: DataFrame) -> DataFrame:
         shorter = (F.when(seen, 0.0).when(F.col("_n") > 0, F.log10((2 * F.col("_n") - 1) / (2 * total)))
                    .otherwise(F.when(kinds > 0, F.log10(kinds / (2 * total))).otherwise(0.0) + F.col("_shorter")))
         rows = rows.select("s", "n", "t", "d", shorter.alias("shorter"))
-    value = F.when(seen, F.log10((2 * F.col("n") - 1) / (2 * F.col("t")))).otherwise(
-        F.when(F.col("d") > 0, F.log10(F.col("d") / (2 * F.col("t")))).otherwise(0.0) + F.col("shorter"))
-    return rows.select(F.col("s").alias("key"), value.alias("value"))
+    return rows
+
+
+def _log_share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """log10 of part / (2 * whole), 0 where there is no part."""
+    return np.log10(np.where(part > 0, part, 1) / np.where(part > 0, 2 * whole, 1))
+
+
+def string_costs(keys: np.ndarray, n: np.ndarray, short: dict[str, np.ndarray]) -> np.ndarray:
+    """log10 probability of the last byte of each string (sorted, whole contexts) after the others."""
+    levels, s, count = [], keys, n
+    for order in range(ORDER, SHORT_ORDER, -1):
+        shared, below = np.unique(s & np.uint64((1 << 8 * order) - 1), return_inverse=True)
+        levels.append((s, count, below))
+        s, count = shared, np.bincount(below, count, len(shared)).astype(np.int64)
+    at = np.searchsorted(short["s"], s)
+    fewer, t, d, shorter = (short[c][at] for c in ("n", "t", "d", "shorter"))
+    for s, count, below in reversed(levels):
+        fewer, t, d, shorter = fewer[below], t[below], d[below], shorter[below]
+        head = np.flatnonzero(np.concatenate(([True], s[1:] >> np.uint64(8) != s[:-1] >> np.uint64(8))))
+        size, seen = np.diff(np.append(head, len(s))), count > 0
+        offered, own_t, own_d = (np.repeat(np.add.reduceat(x, head), size)
+                                 for x in (np.where(seen, fewer, 0), count, seen.astype(np.int64)))
+        escaped = np.where(fewer > 0, _log_share(2 * fewer - 1, t - offered), _log_share(d - own_d, t - offered) + shorter)
+        fewer, t, d, shorter = count, own_t, own_d, np.where(seen, 0.0, escaped)
+    return np.where(fewer > 0, _log_share(2 * fewer - 1, t), _log_share(d, t) + shorter)
+
+
+def _solve(counts: DataFrame, buckets: int) -> DataFrame:
+    """Each part's keys with their values: costs of strings and training counts of words.
+
+    Rows without a part hold the training count n and number of different training words of a bucket.
+    """
+    short = short_contexts(counts.where("bucket IS NULL").groupBy("key").agg(F.sum("n").alias("n")))
+    places = F.array_distinct(F.array(*[_short_bucket(F.shiftright("s", 8), i, buckets) for i in range(SPREAD)]))
+    asked = counts.where("bucket IS NOT NULL").select(
+        "bucket", "part", "keys", "counts", *[F.lit(None).cast(kind).alias(c) for c, kind in SHORT_COLUMNS.items()])
+    known = short.select(F.explode(places).alias("bucket"), F.lit(None).cast("int").alias("part"), F.lit(None).cast("binary").alias("keys"),
+                         F.lit(None).cast("binary").alias("counts"), *SHORT_COLUMNS)
+    schema = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("kinds", pa.binary()), ("places", pa.binary()),
+                        ("n", pa.int64()), ("words", pa.int64())])
+
+    def solve(blocks: list[dict], table: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys = [_unpack_keys(b["keys"]) for b in blocks]
+        key, n = _merged(keys, [_unpack(b["counts"], np.int64) for b in blocks])
+        first_word = np.searchsorted(key, WORD_BIT)
+        columns = {c: table.column(c).to_numpy() for c in SHORT_COLUMNS}
+        order = np.argsort(columns["s"])
+        value = n.astype(float)
+        if first_word:
+            value[:first_word] = string_costs(key[:first_word], n[:first_word], {
+                c: (v.astype(np.uint64) if c == "s" else v)[order] for c, v in columns.items()})
+        words = n[first_word:]
+        yield pa.RecordBatch.from_pylist([{"n": int(words.sum()), "words": int((words > 0).sum())}], schema)
+        for block, own in zip(blocks, keys, strict=True):
+            kinds, places = _pack_costs(value[np.searchsorted(key, own)])
+            yield pa.RecordBatch.from_pylist([{"part": block["part"], "keys": block["keys"], "kinds": kinds, "places": places}], schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, blocks, rows = None, [], []
+        for batch in batches:
+            of = batch.column("bucket").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(of)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                if b == a:
+                    continue
+                if of[a] != bucket and blocks:
+                    yield from solve(blocks, pa.Table.from_batches(rows))
+                if of[a] != bucket:
+                    bucket, blocks, rows = of[a], [], []
+                own = batch.slice(a, b - a)
+                packed = own.column("part").is_valid()
+                blocks += own.filter(packed).select(["part", "keys", "counts"]).to_pylist()
+                rows.append(own.filter(pc.invert(packed)).select(list(SHORT_COLUMNS)))
+        if blocks:
+            yield from solve(blocks, pa.Table.from_batches(rows))
+
+    return asked.union(known).repartitionById(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(
+        run, "part int, keys binary, kinds binary, places binary, n long, words long")
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -142,17 +280,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     parts = max(1, -(-size // PART_BYTES))
     part = F.pmod(F.xxhash64(F.lit(11), "doc_id", F.crc32(F.col("text").cast("binary"))), F.lit(parts)).cast("int")
     dealt = docs.select(part.alias("part"), F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    counts = store(_count(dealt.repartitionById(parts, "part")), "byte-counts")
-
-    totals = store(counts.groupBy("key").agg(F.sum("n").alias("n")), "byte-totals")
-    words = totals.where("key < 0")
-    train, kinds = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    train = train or 0
-    values = string_costs(totals.where("key >= 0")).union(words.select("key", F.col("n").cast("double")))
-    model = counts.select("part", "key").join(values, "key").select(
-        "part", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"), "key", "value")
-    texts = dealt.select("part", F.lit(1).alias("kind"), "doc_id", "text", F.lit(None).cast("long").alias("key"),
-                         F.lit(None).cast("double").alias("value"))
+    solved = store(_solve(store(_count(dealt.repartitionById(parts, "part"), parts), "byte-counts"), parts), "byte-values")
+    train, kinds = (x or 0 for x in solved.agg(F.sum("n"), F.sum("words")).first())
+    packed = ("keys", "kinds", "places")
+    model = solved.where("part IS NOT NULL").select(
+        "part", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"), *packed)
+    texts = dealt.select("part", F.lit(1).alias("kind"), "doc_id", "text", *[F.lit(None).cast("binary").alias(c) for c in packed])
     base = float(np.log10(train + kinds + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +301,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 if of[a] != part:
                     part, keys, found, ready = of[a], [], [], False
                 if kind[a] == 0:
-                    keys.append(rows.column("key").to_numpy().view(np.uint64))
-                    found.append(rows.column("value").to_numpy())
+                    for block in rows.select(packed).to_pylist():
+                        keys.append(_unpack_keys(block["keys"]))
+                        found.append(_unpack(block["kinds"], np.float64)[_unpack(block["places"], np.int64)])
                     continue
                 if not ready:
                     key, value = np.concatenate(keys), np.concatenate(found)
