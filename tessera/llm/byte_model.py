@@ -192,8 +192,9 @@ def short_contexts(totals: DataFrame) -> DataFrame:
 
 
 def _log_share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """log10 of part / (2 * whole), 0 where there is no part."""
-    return np.log10(np.where(part > 0, part, 1) / np.where(part > 0, 2 * whole, 1))
+    """log10 of part / (2 * whole), 0 where either is 0."""
+    some = (part > 0) & (whole > 0)
+    return np.log10(np.where(some, part, 1) / np.where(some, 2 * whole, 1))
 
 
 def string_costs(keys: np.ndarray, n: np.ndarray, short: dict[str, np.ndarray]) -> np.ndarray:
