@@ -115,7 +115,10 @@ def _slice_counts(langs: list[str], words: Words, allowed: Proposals | None, bef
     if allowed is None:
         return
     known = _within(allowed.pairs, lang[left], h[left], h[right])
-    old = np.zeros(len(pairs), bool) if before is None else _within(before.pairs, lang[left], h[left], h[right])
+    # A pair whose bit was set by chance was counted only if its words were proposed too.
+    old = old[left] & old[right]
+    if before is not None:
+        old &= _within(before.pairs, lang[left], h[left], h[right])
     # A triple is two known pairs in a row.
     both = np.flatnonzero((np.diff(at) == 1) & known[pair[1:]] & known[pair[:-1]] & ~(old[pair[1:]] & old[pair[:-1]]))
     triples, n = np.unique(pair[both] * len(h) + right[pair[both + 1]], return_counts=True)

@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from tessera.llm.phrases import collocations
+from tessera.llm.phrases import SAMPLE_SHARE, collocations
 from tessera.llm.spectra import Spectrum
 from tessera.llm.toxicity import learn_toxicity, score_toxicity, segments
 from tessera.llm.whitening import fit_whitening, whiten
@@ -84,6 +84,16 @@ def test_phrases_equal_direct_counts(spark, filter_bits):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_missing_from_the_sample_are_counted(spark):
+    """Frequent triples stand outside the sample, whose many pairs of few words fill half of the pairs' bitmap."""
+    draw = random.Random(3)
+    ids = spark.range(900).where(F.pmod(F.xxhash64(F.lit(12), "id"), F.lit(SAMPLE_SHARE)) == 0)
+    sampled = {row[0] for row in ids.collect()}
+    rows = [(i, "en", " ".join(draw.choices("abcdefghijklmnop", k=40)) if i in sampled else "x{0} y{0} z{0}".format(i % 40)) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert sorted(map(tuple, collocations(docs, 10, filter_bits=9).collect())) == direct_collocations([r[1:] for r in rows], 10)
+
+
 def test_segments_are_the_maximal_ones():
     def direct(scores, a, b):
         """The best stretch, then those of what is left on both sides."""
