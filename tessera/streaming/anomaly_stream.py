@@ -1,7 +1,9 @@
 """Keeping the per-file turbine anomaly report current as sample lines arrive.
 
-The sample table is read as a file stream.  Each micro-batch is handled in
-``foreachBatch``:
+The sample table is read as a file stream.  All part files that arrived since
+the last batch make up the next one: a file's lines may lie in many parts, and
+each batch frames the stored lines of its files anew.  Each micro-batch is
+handled in ``foreachBatch``:
 
 1. its lines are written under ``samples/batch_id=<id>``, dealt to buckets by
    file name (overwritten on a replay, so a restarted batch never adds lines
@@ -40,8 +42,11 @@ def _latest_report(spark: SparkSession, report_dir: str) -> DataFrame:
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def start_anomaly_stream(spark: SparkSession, source: str, work: str, model, max_files_per_trigger: int = 1):
-    """Start the streaming report over the Parquet files, or folders of part files, that ``source`` matches."""
+def start_anomaly_stream(spark: SparkSession, source: str, work: str, model, max_files_per_trigger: int | None = None):
+    """Start the streaming report over the Parquet files, or folders of part files, that ``source`` matches.
+
+    ``max_files_per_trigger`` makes batches smaller, at the price of framing files again that span them.
+    """
     schema = spark.read.parquet(source).schema
     samples_dir = f"{work}/samples"
     report_dir = f"{work}/report"
@@ -50,18 +55,21 @@ def start_anomaly_stream(spark: SparkSession, source: str, work: str, model, max
         session = batch.sparkSession
         lines = sample_lines(batch).withColumn("bucket", F.pmod(F.xxhash64("source_file"), F.lit(BUCKETS)))
         lines.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{samples_dir}/batch_id={batch_id}")
-        buckets = [row[0] for row in lines.select("bucket").distinct().collect()]
+        arrived = session.read.schema(lines.schema).parquet(f"{samples_dir}/batch_id={batch_id}")
+        buckets = [row[0] for row in arrived.select("bucket").distinct().collect()]
         stored = (session.read.schema(lines.schema).parquet(samples_dir).filter(F.col("bucket").isin(buckets))
                   .drop("batch_id", "bucket"))
-        touched = lines.select("source_file").distinct()
+        touched = arrived.select("source_file").distinct()
         files = stored.join(touched, "source_file", "left_semi")
         frames = scored_frames(frame_features(files))
         scored = residuals(predict(model, frames), TARGET)
         report = anomaly_report(scored, k=ANOMALY_K, sigma=FIXED_SIGMA)
         report.write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    return (stream.writeStream.foreachBatch(handle)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(source).writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{work}/checkpoint")
             .trigger(availableNow=True).start())
 

@@ -33,6 +33,27 @@ def test_stream_reads_a_folder_of_part_files(spark, small, tmp_path):
     assert streamed.select(same).exceptAll(whole.select(same)).count() == 0
 
 
+def test_parts_that_arrive_together_are_framed_once(spark, small, tmp_path):
+    samples = spark.read.parquet(f"{small}/turbine_samples.parquet")
+    source = f"{tmp_path}/turbine_samples.parquet"
+    samples.where("line_no % 5 > 0").repartition(4).write.parquet(source)
+    model = turbine.ensure_wind_model(spark, small)
+
+    def run(work, **limits):
+        anomaly_stream.start_anomaly_stream(spark, f"{tmp_path}/turbine_samples*.parquet", f"{tmp_path}/{work}", model, **limits).awaitTermination()
+        return anomaly_stream._latest_report(spark, f"{tmp_path}/{work}/report").select("file", "timestamp", "anomaly_count", "count")
+
+    run("together")
+    assert [d for d in os.listdir(tmp_path / "together" / "report") if d.startswith("batch")] == ["batch_id=0"]
+    late = samples.where("source_file LIKE '%.txt'").first()["source_file"]
+    samples.where((samples.source_file == late) & (samples.line_no % 5 == 0)).coalesce(1).write.mode("append").parquet(source)
+    together = run("together")
+    assert [r["file"] for r in spark.read.parquet(f"{tmp_path}/together/report/batch_id=1").collect()] == [late]
+    single = run("single", max_files_per_trigger=1)
+    assert together.count() == single.count() > 1
+    assert together.exceptAll(single).count() == 0
+
+
 def test_user_ids_beyond_32_bits_get_factors(spark, tmp_path):
     users = [3_000_000_000 + i for i in range(6)]
     spark.createDataFrame([(u, a, 1 + (u + a) % 4) for u in users for a in (1, 2, 3)],
