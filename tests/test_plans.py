@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from tessera.operators.frames import assign_frames
 from tessera.plans import linkage, posts, ratings, turbine
+from tessera.session import table
 
 
 def _plan(df) -> str:
@@ -24,6 +26,15 @@ def test_frames_shuffle_once_and_push_the_file_filter(spark, small):
     assert "BatchEvalPython" not in plan
 
 
+def test_numbering_lines_keeps_no_table_of_them(spark, small):
+    """Lines are sorted, which can spill a part at a time; they aren't also held in a hash table to find copies."""
+    lines = table(spark, small, "turbine_samples")
+    plan = _plan(assign_frames(lines, "source_file", "line_no"))
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+    once = assign_frames(lines.union(lines), "source_file", "line_no")
+    assert once.count() == lines.select("source_file", "line_no").distinct().count()
+
+
 @pytest.mark.parametrize("job", [linkage.score_profile, ratings.item_similarity, posts.term_frequency,
                                  turbine.sensor_frame_features])
 def test_no_row_at_a_time_python(spark, small, job):
