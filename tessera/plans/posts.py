@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.clustering import LDA, DistributedLDAModel, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.models.topics import TopicModel, fit_topics, topic_mixtures
 from tessera.operators import text as tx
 from tessera.operators.sampling import ordered_index
 from tessera.session import cut_lineage, path_exists, state_path, table
@@ -117,24 +118,27 @@ def _weighted_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return spark.read.schema(schema).parquet(f"{path}/vectors"), spark.read.parquet(f"{path}/terms")
 
 
-def _topic_model(spark: SparkSession, data_dir: str) -> tuple[DistributedLDAModel, DataFrame, DataFrame]:
+def _entries(vectors: DataFrame) -> DataFrame:
+    """Vectors as the two arrays they are stored as: ``terms`` and ``weights``."""
+    stored = F.unwrap_udt("features")
+    return vectors.select("post_id", "date", stored.getField("indices").alias("terms"), stored.getField("values").alias("weights"))
+
+
+def _topic_model(spark: SparkSession, data_dir: str) -> tuple[TopicModel, DataFrame, DataFrame]:
     """The topic model of all posts, fitted by the first job that asks for it, with the vectors and terms."""
     vectors, terms = _weighted_vectors(spark, data_dir)
     path = state_path(spark, "models/post_topics", os.path.abspath(data_dir))
-    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        lda = LDA(k=TOPICS, maxIter=TOPIC_ITERS, optimizer="em", seed=SEED, featuresCol="features",
-                  topicDistributionCol="topics", checkpointInterval=10)
-        lda.fit(vectors).write().overwrite().save(path)
-    return DistributedLDAModel.load(path), vectors, terms
+    if not path_exists(spark, f"{path}/summary/_SUCCESS"):
+        fit_topics(_entries(vectors), terms.count(), TOPICS, TOPIC_ITERS, SEED).save(spark, path)
+    return TopicModel.load(spark, path), vectors, terms
 
 
 def post_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty topics' hundred most probable terms; written as text with header term, weight, topic."""
     model, _, names = _topic_model(spark, data_dir)
-    topics = model.describeTopics(TOPIC_TERMS)
-    terms = topics.select((F.col("topic") + 1).cast("int").alias("topic"),
-                          F.inline(F.arrays_zip(F.col("termIndices").alias("term_index"),
-                                                F.col("termWeights").alias("weight"))))
+    heaviest = [(topic + 1, int(i), float(column[i] / column.sum())) for topic, column in enumerate(model.counts.T)
+                for i in (-column).argsort(kind="stable")[:TOPIC_TERMS]]
+    terms = spark.createDataFrame(heaviest, "topic int, term_index int, weight double")
     out = cut_lineage(terms.join(names, "term_index").select("topic", "term", "weight"))
     out.select("term", "weight", "topic").coalesce(1).write.mode("overwrite").option("header", "true") \
         .csv(state_path(spark, "reports/post_topic_terms", os.path.abspath(data_dir)))
@@ -145,14 +149,13 @@ def topic_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training log likelihood of the topic model divided by the number of post rows."""
     model, vectors, _ = _topic_model(spark, data_dir)
     docs = vectors.agg(F.count(F.lit(1)).alias("docs"))
-    ll = float(model.trainingLogLikelihood())
-    return docs.select(F.col("docs").cast("long"), (F.lit(ll) / F.col("docs")).alias("avg_log_likelihood"))
+    return docs.select(F.col("docs").cast("long"), (F.lit(model.log_likelihood) / F.col("docs")).alias("avg_log_likelihood"))
 
 
 def _mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """post_id, date and topic mixture of every post row with a positive weight."""
     model, vectors, _ = _topic_model(spark, data_dir)
-    return model.transform(vectors.where("weighted")).select("post_id", "date", vector_to_array("topics").alias("mixture"))
+    return topic_mixtures(model, _entries(vectors.where("weighted")), ["post_id", "date"])
 
 
 def document_topics(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
