@@ -8,7 +8,7 @@ import pytest
 
 from tessera.operators.baskets import association_rules, missing_consequents
 from tessera.operators.graphs import connected_components
-from tessera.operators.products import top_unseen_products
+from tessera.operators.products import best_products, products, top_unseen_products
 from tessera.operators.stats import attribute_anova
 from tessera.plans import linkage
 
@@ -69,6 +69,20 @@ def test_unseen_products_equal_brute_force_with_ties(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_best_products_over_many_items_of_unlike_length():
+    rng = np.random.default_rng(4)
+    users = np.vstack([rng.normal(size=(30, 6)), np.zeros((1, 6))])
+    items = rng.normal(size=(3000, 6)) * rng.pareto(1.0, size=(3000, 1))
+    items[2000:2400] = items[:400]
+    seen = rng.integers(0, 31, 5000), rng.integers(0, 3000, 5000)
+    rows, columns, values = best_products(users, items, seen, 10)
+    for user, x in enumerate(users):
+        scores = products(np.broadcast_to(x, items.shape), items)
+        scores[seen[1][seen[0] == user]] = -np.inf
+        best = np.lexsort((np.arange(3000), -scores))[:10]
+        assert columns[rows == user].tolist() == best.tolist() and values[rows == user].tolist() == scores[best].tolist()
+
+
 def test_attribute_anova_worked_case(spark):
     rows = [(1.0, "a", None, "x"), (3.0, "a", None, "x"), (5.0, "b", None, "x"), (7.0, "b", "p", "x"), (None, "b", "q", "x")]
     found = {r["attribute"]: r for r in attribute_anova(
