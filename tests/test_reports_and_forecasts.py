@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.baskets import irredundant_rules
+from tessera.operators.frames import ANGLES, SIGNALS
 from tessera.plans import deal_models, linkage, posts, turbine
 
 
@@ -81,3 +82,19 @@ def test_monthly_shares_of_topics_add_up(spark, small):
     months = posts.topics_by_month(spark, small).groupBy("month").agg(
         F.count_distinct("topic").alias("topics"), F.sum("share").alias("share"), F.count_distinct("posts").alias("sizes")).collect()
     assert months and all(r["topics"] == 20 and r["sizes"] == 1 and abs(r["share"] - 1) < 1e-9 for r in months)
+
+
+def test_frames_that_trained_the_model_are_scored_without_another_pass_over_lines(spark, tmp_path, monkeypatch):
+    """The lines are made up for the test."""
+    wave = [(F.sin(F.col("id") * (i + 1)) + 3).alias(c) for i, c in enumerate((*SIGNALS, *ANGLES))]
+    spark.range(640).select(
+        F.concat(F.lit("TB40000"), F.floor(F.col("id") / 320), F.lit(".txt")).alias("source_file"), F.col("id").cast("int").alias("line_no"),
+        F.lit("2014-01-01").cast("timestamp_ntz").alias("wman_tm"), *wave, F.floor(F.col("id") / 128).cast("int").alias("wtur_flt_main"),
+    ).write.parquet(str(tmp_path / "turbine_samples.parquet"))
+    monkeypatch.setattr(turbine, "WIND_MODEL_TREES", 2)
+    passes, frames = [], turbine.turbine_frames
+    monkeypatch.setattr(turbine, "turbine_frames", lambda *args: passes.append(args) or frames(*args))
+    trained = turbine.anomalies_by_fault_code(spark, str(tmp_path)).orderBy("wtur_flt_main").collect()
+    assert len(passes) == 1 and [r["count"] for r in trained] == [2] * 5
+    assert turbine.anomalies_by_fault_code(spark, str(tmp_path)).orderBy("wtur_flt_main").collect() == trained
+    assert len(passes) == 2
